@@ -10,7 +10,7 @@ used once the text is known to be exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.schemas import MONEY
@@ -64,6 +64,38 @@ def parse_money_text(text: Column) -> Column:
     return F.when(is_exact_money_text(text), value)
 
 
+def with_money_text(df: DataFrame, text: str, ok: str, value: str) -> DataFrame:
+    """Add ``ok`` (exact money text?) and ``value`` (its money value) for column ``text``.
+
+    The same rules as :func:`is_exact_money_text`, computed in steps so each
+    intermediate is evaluated once per row; wide decoders use this form to
+    keep generated code small.
+    """
+    t = F.col(text)
+    df = df.withColumn("_mt_int", F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)).withColumn(
+        "_mt_frac", F.regexp_extract(t, r"^[+-]?[0-9]*\.([0-9]*)", 1)
+    ).withColumn("_mt_exp_text", F.regexp_extract(t, r"[eE]([+-]?[0-9]+)\z", 1))
+    df = df.withColumn(
+        "_mt_sig", F.regexp_replace(F.concat(F.col("_mt_int"), F.col("_mt_frac")), r"^0+", "")
+    ).withColumn(
+        "_mt_scale",
+        F.length("_mt_frac").cast("bigint")
+        - F.when(F.col("_mt_exp_text") == "", F.lit(0)).otherwise(F.col("_mt_exp_text").try_cast("bigint")),
+    )
+    sig = F.col("_mt_sig")
+    trailing = F.length(sig) - F.length(F.regexp_replace(sig, r"0+\z", ""))
+    fits = (sig == "") | (
+        F.col("_mt_scale").isNotNull()
+        & (F.col("_mt_scale") - trailing <= MAX_SCALE)
+        & (F.length(sig).cast("bigint") - F.col("_mt_scale") <= MAX_INTEGER_DIGITS)
+    )
+    df = df.withColumn(ok, F.coalesce(t.rlike(DECIMAL_SYNTAX) & fits, F.lit(False)))
+    df = df.withColumn(
+        value, F.when(F.col(ok), F.when(sig == "", F.lit(0).cast(MONEY)).otherwise(t.try_cast(MONEY)))
+    )
+    return df.drop("_mt_int", "_mt_frac", "_mt_exp_text", "_mt_sig", "_mt_scale")
+
+
 def strip_enclosing_quotes(text: Column) -> Column:
     """Remove one pair of enclosing double quotes when both are present."""
     return F.regexp_replace(text, r'(?s)^"(.*)"\z', "$1")
