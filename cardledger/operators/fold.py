@@ -61,14 +61,46 @@ def kind_name(kind: Column) -> Column:
     return F.element_at(F.array(*[F.lit(k) for k in KIND_NAMES]), kind + 1)
 
 
+class CardState:
+    """The fold state of one card: balance and limit in cents, either may be missing."""
+
+    __slots__ = ("balance", "limit", "last_seq")
+
+    def __init__(self, balance=None, limit=None, last_seq=None):
+        self.balance = balance
+        self.limit = limit
+        self.last_seq = last_seq
+
+    def apply(self, kind: int, value):
+        """Apply one event; returns ``(reason, balance_before)``."""
+        before = self.balance
+        if kind == KIND_PURCHASE:
+            bal, lim = self.balance, self.limit
+            if value is None or value <= 0:
+                return S.INVALID_AMOUNT, before
+            if bal is None:
+                return (S.UNKNOWN_CARD if lim is None else S.MISSING_BALANCE), before
+            if lim is None:
+                return S.MISSING_LIMIT, before
+            if bal + value > lim:
+                return S.OVER_LIMIT, before
+            self.balance = bal + value
+            return S.OK, before
+        if kind == KIND_LIMIT:
+            self.limit = value
+        elif kind == KIND_BALANCE:
+            self.balance = value
+        else:
+            self.balance = (0 if self.balance is None else self.balance) + (0 if value is None else value)
+        return None, before
+
+
 def fold_batches(batches):
     """Apply each card's events in order; rows must arrive sorted by card and seq."""
     import pyarrow as pa
 
     card = None
-    bal = None
-    lim = None
-    last_seq = None
+    state = CardState()
     for rb in batches:
         cards = rb.column(rb.schema.get_field_index("card_no")).to_pylist()
         seqs = rb.column(rb.schema.get_field_index("seq")).to_pylist()
@@ -83,38 +115,16 @@ def fold_batches(batches):
         for i in range(n):
             c = cards[i]
             if c != card:
-                card, bal, lim, last_seq = c, None, None, None
+                card = c
+                state = CardState()
             s = seqs[i]
-            if s == last_seq:
+            if s == state.last_seq:
                 copy[i] = True
                 continue
-            last_seq = s
-            k = kinds[i]
-            v = values[i]
-            if k == KIND_PURCHASE:
-                before[i] = bal
-                if v is None or v <= 0:
-                    r = S.INVALID_AMOUNT
-                elif bal is None:
-                    r = S.UNKNOWN_CARD if lim is None else S.MISSING_BALANCE
-                elif lim is None:
-                    r = S.MISSING_LIMIT
-                elif bal + v > lim:
-                    r = S.OVER_LIMIT
-                else:
-                    r = S.OK
-                    bal = bal + v
-                reasons[i] = r
-            elif k == KIND_LIMIT:
-                lim = v
-            elif k == KIND_BALANCE:
-                before[i] = bal
-                bal = v
-            else:
-                before[i] = bal
-                bal = (0 if bal is None else bal) + (0 if v is None else v)
-            after[i] = bal
-            limit_after[i] = lim
+            state.last_seq = s
+            reasons[i], before[i] = state.apply(kinds[i], values[i])
+            after[i] = state.balance
+            limit_after[i] = state.limit
         yield pa.RecordBatch.from_arrays(
             list(rb.columns)
             + [
