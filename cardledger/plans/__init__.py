@@ -8,12 +8,18 @@ and runs on DuckDB with the tables registered as views under their names.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of one report, for checking results on DuckDB."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The reference SQL of one report, for checking results on DuckDB.
+
+    A ``{{other}}`` token stands for the whole query of ``other.sql``, used
+    as a subquery, so derived reports restate no shared logic.
+    """
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
 
 
 def reference_sql_names() -> list[str]:

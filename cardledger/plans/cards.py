@@ -133,3 +133,59 @@ def unknown_card_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     )
     return per_card.join(known, "card_no", "left_anti")
+
+
+def card_table(limit_log: DataFrame, balance_log: DataFrame) -> DataFrame:
+    """``card_no, credit_limit, balance`` for cards whose current limit or balance exists."""
+    return changelog.card_state(limit_log, balance_log)
+
+
+def merge_entries(stored: DataFrame, limit_log: DataFrame, balance_log: DataFrame) -> DataFrame:
+    """Upsert newer limit and balance entries into a stored card table.
+
+    Per card the newest entry of each log wins; a tombstone clears that
+    value, and a card whose two values are both cleared is deleted.  Cards
+    without new entries keep their stored row.  The updates are reduced to
+    one row per card before the join, so the merge is a join of two tables
+    of one row per card.
+    """
+    limits = changelog.latest_entries(limit_log, "credit_limit").select(
+        "card_no", F.col("credit_limit").alias("_new_limit"), F.lit(True).alias("_has_limit")
+    )
+    balances = changelog.latest_entries(balance_log, "balance").select(
+        "card_no", F.col("balance").alias("_new_balance"), F.lit(True).alias("_has_balance")
+    )
+    updates = limits.join(balances, "card_no", "full_outer")
+    merged = stored.join(updates, "card_no", "full_outer").select(
+        "card_no",
+        F.when(F.col("_has_limit").isNotNull(), F.col("_new_limit")).otherwise(F.col("credit_limit")).alias(
+            "credit_limit"
+        ),
+        F.when(F.col("_has_balance").isNotNull(), F.col("_new_balance")).otherwise(F.col("balance")).alias(
+            "balance"
+        ),
+    )
+    return merged.filter(F.col("credit_limit").isNotNull() | F.col("balance").isNotNull())
+
+
+def merge_card_state(spark: SparkSession, base_dir: str, cut: int | None = None) -> DataFrame:
+    """Store the card table of entries before ``cut``, then merge the later entries into it.
+
+    The stored table is written once; the merge writes the next version of
+    it beside the first (a table format with ``MERGE INTO`` would update in
+    place).  The result does not depend on ``cut``.
+    """
+    from cardledger.session import scratch_dir
+
+    ledger = Ledger(spark, base_dir)
+    limits, balances = ledger.limit_log, ledger.balance_log
+    if cut is None:
+        cut = int(limits.select(F.percentile_approx("seq", 0.5, 10000)).first()[0] or 0)
+    root = scratch_dir(spark, "card-table")
+    before = F.col("seq") < F.lit(cut)
+    card_table(limits.filter(before), balances.filter(before)).write.mode("overwrite").parquet(f"{root}/v0")
+    stored = spark.read.parquet(f"{root}/v0")
+    merge_entries(stored, limits.filter(~before), balances.filter(~before)).write.mode("overwrite").parquet(
+        f"{root}/v1"
+    )
+    return spark.read.parquet(f"{root}/v1")

@@ -80,12 +80,15 @@ class CardFoldProcessor(StatefulProcessor):
                     None,
                 )
             s = int(cols["seq"][i])
-            if s == state.last_seq:
-                continue
             kind = int(cols["kind"][i])
             value = int(cols["cents"][i]) if cols["has_value"][i] else None
             duplicate = False
-            if kind == KIND_PURCHASE:
+            if s == state.last_seq:
+                # A captured copy of the event just applied.
+                if not self.emit_duplicates:
+                    continue
+                duplicate = True
+            elif kind == KIND_PURCHASE:
                 pid = cols["id"][i]
                 if pid in batch_ids or self.ids.containsKey((pid,)):
                     duplicate = True
