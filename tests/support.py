@@ -66,3 +66,22 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark-only {sum((a - b).values())}: {only_a}\nsql-only {sum((b - a).values())}: {only_b}"
+
+
+def write_tables(spark, folder: str, **tables) -> str:
+    """Write small made-up tables (lists of tuples) with the declared schemas; others empty."""
+    from cardledger import schemas
+
+    for name, schema in schemas.TABLES.items():
+        rows = tables.get(name, [])
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(folder, f"{name}.parquet")
+        )
+    return folder
+
+
+def ts(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+D = decimal.Decimal
