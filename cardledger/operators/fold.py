@@ -183,7 +183,7 @@ def adjustment_events(adjustment_log: DataFrame) -> DataFrame:
     )
 
 
-def purchase_events(purchases: DataFrame) -> DataFrame:
+def purchase_events(purchases: DataFrame, extra=()) -> DataFrame:
     return purchases.select(
         "card_no",
         "seq",
@@ -192,6 +192,7 @@ def purchase_events(purchases: DataFrame) -> DataFrame:
         "id",
         "amount",
         "ts",
+        *extra,
     )
 
 

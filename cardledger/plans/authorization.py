@@ -24,12 +24,14 @@ DECISION_COLUMNS = ["id", "card_no", "amount", "ts", "seq", "reason", "status",
 SNAPSHOT_COLUMNS = ["id", "card_no", "amount", "ts", "seq", "balance", "credit_limit", "reason", "status"]
 
 
-def sequential_decisions(purchases: DataFrame, state: DataFrame) -> DataFrame:
+def sequential_decisions(purchases: DataFrame, state: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Decide ``purchases`` (one row per id) card by card against ``state``.
 
-    ``state`` holds the opening ``card_no, credit_limit, balance``.
+    ``state`` holds the opening ``card_no, credit_limit, balance``; ``extra``
+    columns of the purchases pass through to the result.
     """
-    events = fold.union_events(fold.opening_events(state), fold.purchase_events(purchases))
+    extra = extra or []
+    events = fold.union_events(fold.opening_events(state), fold.purchase_events(purchases, extra))
     folded = fold.ledger_fold(events).filter(F.col("kind") == fold.KIND_PURCHASE)
     return folded.select(
         "id",
@@ -41,6 +43,7 @@ def sequential_decisions(purchases: DataFrame, state: DataFrame) -> DataFrame:
         rules.status(F.col("reason")).alias("status"),
         "balance_before",
         "balance_after",
+        *extra,
     )
 
 

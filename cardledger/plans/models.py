@@ -11,7 +11,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +69,23 @@ def decline_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     ).fit(train)
-    scored = model.transform(fresh)
-    return scored.select(
-        "id", "card_no", "amount", "seq", vector_to_array("probability")[1].alias("risk")
-    )
+    return fresh.select("id", "card_no", "amount", "seq", risk_score(model).alias("risk"))
+
+
+def risk_score(model) -> F.Column:
+    """The fitted model as one column expression: a logistic function of scaled features.
+
+    Only the coefficients and scales (one number per feature) leave the
+    cluster; scoring then runs inside generated code with no Python.
+    """
+    scaler, lr = model.stages[1], model.stages[2]
+    stds = scaler.std.toArray()
+    weights = lr.coefficients.toArray()
+    margin = F.lit(float(lr.intercept))
+    for name, w, sd in zip(RISK_FEATURES, weights, stds):
+        if sd > 0:
+            margin = margin + F.col(name) * F.lit(float(w / sd))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
 def card_features(spark: SparkSession, base_dir: str) -> DataFrame:

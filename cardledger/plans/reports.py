@@ -47,40 +47,50 @@ def audited_authorization(
 ) -> tuple[str, list[tuple[str, str | None, int, object]]]:
     """Run the sequential authorization and count every stage while it runs.
 
-    Observations ride along the single job that writes the decisions: rows
-    received, rows left after dropping redeliveries, and decisions per
-    reason.  Returns the decisions path and ``(stage, reason, records,
-    amount)`` tuples.
+    The dedupe aggregation also counts each id's deliveries and their
+    amounts, so one observation on the decisions, collected by the single
+    job that writes them, gives every stage: rows received, rows left after
+    dropping redeliveries, and decisions per reason.  Returns the decisions
+    path and ``(stage, reason, records, amount)`` tuples.
     """
     ledger = Ledger(spark, input_dir)
-    received_obs = Observation("received")
-    dedup_obs = Observation("deduplicated")
-    decided_obs = Observation("decided")
-    raw = ledger.purchase_log.observe(
-        received_obs, F.count(F.lit(1)).alias("n"), _money_sum("amount").alias("amount")
+    log = ledger.purchase_log.select("id", "card_no", "amount", "ts", "seq")
+    firsts = log.groupBy("id").agg(
+        F.min_by(F.struct("card_no", "amount", "ts"), F.col("seq")).alias("_row"),
+        F.min("seq").alias("seq"),
+        F.count(F.lit(1)).alias("_copies"),
+        F.sum("amount").alias("_copies_amount"),
     )
-    purchases = first_delivery(raw).observe(
-        dedup_obs, F.count(F.lit(1)).alias("n"), _money_sum("amount").alias("amount")
+    purchases = firsts.select(
+        "id", "_row.card_no", "_row.amount", "_row.ts", "seq", "_copies", "_copies_amount"
     )
     state = changelog.card_state(ledger.limit_log, ledger.balance_log)
-    metrics = []
+    decided_obs = Observation("authorization_stages")
+    metrics = [
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("n_received"),
+        _money_sum("_copies_amount").alias("a_received"),
+        F.count(F.lit(1)).alias("n_deduplicated"),
+        _money_sum("amount").alias("a_deduplicated"),
+    ]
     for r in S.REASONS:
         hit = F.col("reason") == r
         metrics += [F.count_if(hit).alias(f"n_{r}"), _money_sum(F.when(hit, F.col("amount"))).alias(f"a_{r}")]
-    decisions = sequential_decisions(purchases, state).observe(decided_obs, *metrics)
+    decisions = sequential_decisions(purchases, state, extra=["_copies", "_copies_amount"])
     path = f"{output_dir.rstrip('/')}/decisions"
-    decisions.write.mode("overwrite").partitionBy("status").parquet(path)
-    received, dedup, decided = received_obs.get, dedup_obs.get, decided_obs.get
+    decisions.observe(decided_obs, *metrics).drop("_copies", "_copies_amount").write.mode("overwrite").partitionBy(
+        "status"
+    ).parquet(path)
+    m = decided_obs.get
     rows = [
-        ("received", None, received["n"], received["amount"]),
-        ("deduplicated", None, dedup["n"], dedup["amount"]),
+        ("received", None, m["n_received"], m["a_received"]),
+        ("deduplicated", None, m["n_deduplicated"], m["a_deduplicated"]),
     ]
     for r in S.REASONS:
-        n = decided[f"n_{r}"]
+        n = m[f"n_{r}"]
         if r == S.OK:
-            rows.append(("accepted", S.OK, n, decided[f"a_{r}"]))
+            rows.append(("accepted", S.OK, n, m[f"a_{r}"]))
         elif n:
-            rows.append(("rejected", r, n, decided[f"a_{r}"]))
+            rows.append(("rejected", r, n, m[f"a_{r}"]))
     return path, rows
 
 
