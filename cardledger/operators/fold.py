@@ -196,11 +196,18 @@ def purchase_events(purchases: DataFrame, extra=()) -> DataFrame:
     )
 
 
-def opening_events(state: DataFrame) -> DataFrame:
+def opening_events(state: DataFrame, balances: DataFrame | None = None) -> DataFrame:
     """Rows that seed each card's state before its first event.
 
-    ``state`` has ``card_no, credit_limit, balance`` (either may be null).
+    Either one ``state`` table with ``card_no, credit_limit, balance``
+    (either may be null), or a limits table (``card_no, credit_limit``) and
+    a balances table (``card_no, balance``) given separately, which needs
+    no join between them.
     """
+    if balances is not None:
+        limits_only = state.select("card_no", "credit_limit", F.lit(None).cast(S.MONEY).alias("balance"))
+        balances_only = balances.select("card_no", F.lit(None).cast(S.MONEY).alias("credit_limit"), "balance")
+        return opening_events(limits_only).unionByName(opening_events(balances_only))
     limits = state.filter(F.col("credit_limit").isNotNull()).select(
         "card_no",
         F.lit(OPENING_LIMIT_SEQ).cast("bigint").alias("seq"),

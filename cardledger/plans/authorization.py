@@ -24,14 +24,17 @@ DECISION_COLUMNS = ["id", "card_no", "amount", "ts", "seq", "reason", "status",
 SNAPSHOT_COLUMNS = ["id", "card_no", "amount", "ts", "seq", "balance", "credit_limit", "reason", "status"]
 
 
-def sequential_decisions(purchases: DataFrame, state: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Decide ``purchases`` (one row per id) card by card against ``state``.
-
-    ``state`` holds the opening ``card_no, credit_limit, balance``; ``extra``
-    columns of the purchases pass through to the result.
+def sequential_decisions(
+    purchases: DataFrame, limits: DataFrame, balances: DataFrame, extra: list[str] | None = None
+) -> DataFrame:
+    """Decide ``purchases`` (one row per id) card by card from opening ``limits`` and ``balances``.
+
+    The opening values (``card_no, credit_limit`` and ``card_no, balance``)
+    become state rows sorted before each card's purchases, so no join is
+    needed; ``extra`` columns of the purchases pass through to the result.
     """
     extra = extra or []
-    events = fold.union_events(fold.opening_events(state), fold.purchase_events(purchases, extra))
+    events = fold.union_events(fold.opening_events(limits, balances), fold.purchase_events(purchases, extra))
     folded = fold.ledger_fold(events).filter(F.col("kind") == fold.KIND_PURCHASE)
     return folded.select(
         "id",
@@ -67,8 +70,11 @@ def snapshot_decisions(purchases: DataFrame, state: DataFrame) -> DataFrame:
 def authorize_sequential(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every purchase decided in order per card, with reason and balances before and after."""
     ledger = Ledger(spark, base_dir)
-    state = changelog.card_state(ledger.limit_log, ledger.balance_log)
-    return sequential_decisions(first_delivery(ledger.purchase_log), state)
+    return sequential_decisions(
+        first_delivery(ledger.purchase_log),
+        changelog.current_limits(ledger.limit_log),
+        changelog.current_balances(ledger.balance_log),
+    )
 
 
 def authorize_purchases_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -64,7 +64,6 @@ def audited_authorization(
     purchases = firsts.select(
         "id", "_row.card_no", "_row.amount", "_row.ts", "seq", "_copies", "_copies_amount"
     )
-    state = changelog.card_state(ledger.limit_log, ledger.balance_log)
     decided_obs = Observation("authorization_stages")
     metrics = [
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("n_received"),
@@ -75,7 +74,12 @@ def audited_authorization(
     for r in S.REASONS:
         hit = F.col("reason") == r
         metrics += [F.count_if(hit).alias(f"n_{r}"), _money_sum(F.when(hit, F.col("amount"))).alias(f"a_{r}")]
-    decisions = sequential_decisions(purchases, state, extra=["_copies", "_copies_amount"])
+    decisions = sequential_decisions(
+        purchases,
+        changelog.current_limits(ledger.limit_log),
+        changelog.current_balances(ledger.balance_log),
+        extra=["_copies", "_copies_amount"],
+    )
     path = f"{output_dir.rstrip('/')}/decisions"
     decisions.observe(decided_obs, *metrics).drop("_copies", "_copies_amount").write.mode("overwrite").partitionBy(
         "status"
@@ -196,7 +200,9 @@ def snapshot_vs_sequential(spark: SparkSession, base_dir: str) -> DataFrame:
     purchases = first_delivery(ledger.purchase_log)
     state = changelog.card_state(ledger.limit_log, ledger.balance_log)
     snap = snapshot_decisions(purchases, state).select("id", F.col("reason").alias("snapshot_reason"))
-    seq = sequential_decisions(purchases, state)
+    seq = sequential_decisions(
+        purchases, changelog.current_limits(ledger.limit_log), changelog.current_balances(ledger.balance_log)
+    )
     joined = seq.join(snap, "id", "inner")
     return joined.filter(F.col("snapshot_reason") != F.col("reason")).select(
         "id",
