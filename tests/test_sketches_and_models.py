@@ -56,7 +56,8 @@ def test_risk_model_beats_chance_on_held_out_decisions(spark):
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    scored = test.withColumn("score", models.risk_score(model))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(scored)
     assert auc > 0.6
     scored = models.decline_risk_model(spark, base)
     assert scored.filter((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
