@@ -138,3 +138,23 @@ def lookup_miss_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn(
         "miss_rate", (F.col("queries") - F.col("found")).cast("double") / F.col("queries").cast("double")
     )
+
+
+def run_build_purchase_history(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Batch job: write the flat history clustered by card; a rerun replaces it."""
+    path = f"{output_dir.rstrip('/')}/purchase_history"
+    (
+        build_purchase_history(spark, input_dir)
+        .repartition("card_no")
+        .sortWithinPartitions("card_no", "position")
+        .write.mode("overwrite")
+        .parquet(path)
+    )
+    return path
+
+
+def run_serve_card_queries(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Batch job: answer every single-card request in one job and write the answers."""
+    path = f"{output_dir.rstrip('/')}/answers"
+    serve_card_queries(spark, input_dir).write.mode("overwrite").parquet(path)
+    return path

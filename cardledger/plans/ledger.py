@@ -21,7 +21,7 @@ from cardledger import schemas as S
 from cardledger.operators import changelog, fold
 from cardledger.operators.dedupe import first_by, first_delivery
 from cardledger.operators.prefix import DEFAULT_ROWS_PER_SPLIT, Running, running
-from cardledger.session import scratch_dir
+from cardledger.session import checkpoint_root, scratch_dir
 from cardledger.sources.tables import Ledger
 
 LEDGER_COLUMNS = ["seq", "card_no", "kind", "id", "amount", "reason", "balance_after", "limit_after"]
@@ -242,14 +242,29 @@ def post_accepted_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+ADJUSTMENT_ROW_SCHEMA = (
+    "source_id string, card_no string, amount decimal(18,2), ts timestamp, seq bigint, type string"
+)
+
+
 def run_post_accepted_purchases(spark: SparkSession, input_dir: str, output_dir: str) -> str:
-    """Batch job: write the adjustments keyed and clustered by card; a rerun replaces them."""
+    """Batch job: append the adjustments to a card-keyed adjustment log.
+
+    Decisions already posted (by source id) are skipped, so a rerun after a
+    stop appends no adjustment twice.  Files are clustered by card and
+    sorted by seq within a card.
+    """
+    checkpoint_root(spark)
     path = f"{output_dir.rstrip('/')}/adjustments"
+    try:
+        posted = spark.read.schema(ADJUSTMENT_ROW_SCHEMA).parquet(path).select("source_id")
+    except Exception:
+        posted = spark.createDataFrame([], "source_id string")
+    fresh = post_accepted_purchases(spark, input_dir).join(posted, "source_id", "left_anti").checkpoint()
     (
-        post_accepted_purchases(spark, input_dir)
-        .repartition("card_no")
+        fresh.repartition("card_no")
         .sortWithinPartitions("card_no", "seq")
-        .write.mode("overwrite")
+        .write.mode("append")
         .parquet(path)
     )
     return path

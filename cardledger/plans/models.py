@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cardledger import schemas as S
 from cardledger.operators.dedupe import first_by, first_delivery
 from cardledger.plans.ledger import join_state_asof
+from cardledger.session import checkpoint_root
 from cardledger.sources.tables import Ledger
 
 RISK_FEATURES = ["amount_d", "has_limit", "has_balance", "limit_d", "balance_d", "headroom", "ratio", "nonpositive"]
@@ -59,14 +60,17 @@ def decline_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     live = first_by(ledger.decision_log.select("id", "status", "seq"), "id").select(
         "id", (F.col("status") == S.REJECTED).cast("double").alias("label")
     )
-    feats = purchase_features(spark, base_dir)
+    # Features feed the scaler, the solver and the scoring: compute them once
+    # and cut the lineage with a reliable checkpoint.
+    checkpoint_root(spark)
+    feats = purchase_features(spark, base_dir).checkpoint()
     train = feats.join(live, "id", "inner")
     fresh = feats.join(live, "id", "left_anti")
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
         ]
     ).fit(train)
     return fresh.select("id", "card_no", "amount", "seq", risk_score(model).alias("risk"))
@@ -117,7 +121,8 @@ def card_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def card_spend_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Cards grouped into ``k`` spending segments with k-means on scaled features."""
-    feats = card_features(spark, base_dir)
+    checkpoint_root(spark)
+    feats = card_features(spark, base_dir).checkpoint()
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),

@@ -42,6 +42,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(path)
 
 
+def persisted(sink):
+    """Wrap a foreachBatch sink that writes several outputs: the batch is computed once.
+
+    The micro-batch is persisted (memory, spilling to disk) for the writes
+    and released afterwards.
+    """
+    def run(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            sink(df, batch_id)
+        finally:
+            df.unpersist()
+
+    return run
+
+
 def _available_now(writer, checkpoint: str):
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
 
@@ -142,7 +158,7 @@ def stream_authorize_snapshot(purchases: DataFrame, state: DataFrame, output: st
         write_batch(df.filter(F.col("status") == S.ACCEPTED), f"{output}/accepted", bid)
         write_batch(df.filter(F.col("status") == S.REJECTED), f"{output}/rejected", bid)
 
-    return _available_now(decided.writeStream.foreachBatch(sink), checkpoint).start()
+    return _available_now(decided.writeStream.foreachBatch(persisted(sink)), checkpoint).start()
 
 
 def stream_stage_audit(purchases: DataFrame, state: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
@@ -349,7 +365,7 @@ def stream_ingest_purchase_requests(
         )
         write_batch(df.filter(~F.col("valid")).select("seq", "request_id", "error"), f"{output}/refused", bid)
 
-    return _available_now(checked.writeStream.foreachBatch(sink), checkpoint).start()
+    return _available_now(checked.writeStream.foreachBatch(persisted(sink)), checkpoint).start()
 
 
 ISSUED_SCHEMA = "application_id string, card_no string, credit_limit decimal(18,2), balance decimal(18,2), " \
@@ -382,7 +398,7 @@ def stream_issue_cards(applications: DataFrame, taken: DataFrame, output: str, c
         write_batch(df.filter(~F.col("valid")).select("application_id", "received_at", "error"),
                     f"{output}/refused", bid)
 
-    return _available_now(checked.writeStream.foreachBatch(sink), checkpoint).start()
+    return _available_now(checked.writeStream.foreachBatch(persisted(sink)), checkpoint).start()
 
 
 # ------------------------------------------------------------------ topics
@@ -402,4 +418,4 @@ def stream_decode_topics(records: DataFrame, output: str, checkpoint: str) -> St
         write_batch(topics.amounts_of(df), f"{output}/amounts", bid)
         write_batch(topics.quarantine_of(df), f"{output}/quarantine", bid)
 
-    return _available_now(decoded.writeStream.foreachBatch(sink), checkpoint).start()
+    return _available_now(decoded.writeStream.foreachBatch(persisted(sink)), checkpoint).start()
