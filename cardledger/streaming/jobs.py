@@ -90,7 +90,7 @@ def fold_stream(events: DataFrame, emit_duplicates: bool = False) -> DataFrame:
     return (
         _fold_input(events)
         .groupBy("card_no")
-        .transformWithStateInPandas(
+        .transformWithState(
             statefulProcessor=CardFoldProcessor(emit_duplicates),
             outputStructType=OUTPUT_SCHEMA,
             outputMode="Append",

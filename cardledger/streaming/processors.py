@@ -50,7 +50,9 @@ OUTPUT_SCHEMA = T.StructType(
 class CardFoldProcessor(StatefulProcessor):
     """Fold each card's events in seq order across micro-batches.
 
-    With ``emit_duplicates`` a redelivered purchase is emitted with
+    Rows arrive as plain rows (``transformWithState``): most cards bring a
+    handful of rows to a micro-batch, so a pandas frame per card would cost
+    more than the fold itself.  With ``emit_duplicates`` a redelivered purchase is emitted with
     ``duplicate = true`` and no decision, so stage counts can include it.
     """
 
@@ -62,34 +64,32 @@ class CardFoldProcessor(StatefulProcessor):
         self.ids = handle.getMapState("ids", "id string", "seq long")
 
     def handleInputRows(self, key, rows, timerValues):
-        import pandas as pd
+        from pyspark.sql import Row
 
-        frame = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        ordered = sorted(rows, key=lambda r: r["seq"])
         state = None
-        if self.card.exists():
-            b, hb, lim, hl, last = self.card.get()
+        stored = self.card.get()
+        if stored is not None:
+            b, hb, lim, hl, last = stored
             state = CardState(b if hb else None, lim if hl else None, last)
-        out = {name: [] for name in OUTPUT_SCHEMA.names}
         batch_ids = set()
-        cols = {c: frame[c].tolist() for c in INPUT_COLUMNS}
-        for i in range(len(frame)):
+        for r in ordered:
             if state is None:
                 state = CardState(
-                    cols["open_balance"][i] if cols["has_open_balance"][i] else None,
-                    cols["open_limit"][i] if cols["has_open_limit"][i] else None,
+                    r["open_balance"] if r["has_open_balance"] else None,
+                    r["open_limit"] if r["has_open_limit"] else None,
                     None,
                 )
-            s = int(cols["seq"][i])
-            kind = int(cols["kind"][i])
-            value = int(cols["cents"][i]) if cols["has_value"][i] else None
+            s = r["seq"]
+            kind = r["kind"]
+            value = r["cents"] if r["has_value"] else None
             duplicate = False
             if s == state.last_seq:
-                # A captured copy of the event just applied.
                 if not self.emit_duplicates:
                     continue
                 duplicate = True
             elif kind == KIND_PURCHASE:
-                pid = cols["id"][i]
+                pid = r["id"]
                 if pid in batch_ids or self.ids.containsKey((pid,)):
                     duplicate = True
                 else:
@@ -102,20 +102,13 @@ class CardFoldProcessor(StatefulProcessor):
                 reason, before = None, state.balance
             else:
                 reason, before = state.apply(kind, value)
-            out["card_no"].append(key[0])
-            out["seq"].append(s)
-            out["kind"].append(kind)
-            out["id"].append(cols["id"][i])
-            out["cents"].append(value if value is not None else 0)
-            out["has_value"].append(value is not None)
-            out["reason"].append(reason)
-            out["before"].append(before if before is not None else 0)
-            out["has_before"].append(before is not None)
-            out["after"].append(state.balance if state.balance is not None else 0)
-            out["has_after"].append(state.balance is not None)
-            out["limit_after"].append(state.limit if state.limit is not None else 0)
-            out["has_limit_after"].append(state.limit is not None)
-            out["duplicate"].append(duplicate)
+            yield Row(
+                card_no=key[0], seq=s, kind=kind, id=r["id"], cents=value if value is not None else 0,
+                has_value=value is not None, reason=reason, before=before if before is not None else 0,
+                has_before=before is not None, after=state.balance if state.balance is not None else 0,
+                has_after=state.balance is not None, limit_after=state.limit if state.limit is not None else 0,
+                has_limit_after=state.limit is not None, duplicate=duplicate,
+            )
         if state is not None:
             self.card.update(
                 (
@@ -126,7 +119,6 @@ class CardFoldProcessor(StatefulProcessor):
                     state.last_seq,
                 )
             )
-        yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
 
     def close(self) -> None:
         pass
