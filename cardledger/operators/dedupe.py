@@ -26,8 +26,3 @@ def first_by(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
 def first_delivery(purchase_log: DataFrame) -> DataFrame:
     """Purchases with redeliveries and captured copies removed."""
     return first_by(purchase_log.select("id", "card_no", "amount", "ts", "seq"), "id")
-
-
-def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Rows captured twice collapse to one (they are equal in ``keys``)."""
-    return df.dropDuplicates(list(keys))

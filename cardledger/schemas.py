@@ -19,7 +19,6 @@ MISSING_LIMIT = "MISSING_LIMIT"
 OVER_LIMIT = "OVER_LIMIT"
 OK = "OK"
 REASONS = (OK, INVALID_AMOUNT, UNKNOWN_CARD, MISSING_BALANCE, MISSING_LIMIT, OVER_LIMIT)
-REJECTION_REASONS = REASONS[1:]
 
 ACCEPTED = "ACCEPTED"
 REJECTED = "REJECTED"
@@ -129,15 +128,3 @@ TABLES: dict[str, T.StructType] = {
     "topic_records": TOPIC_RECORDS,
     "card_queries": CARD_QUERIES,
 }
-
-# The replayed ledger: one row per event of a card's history.
-LEDGER_EVENTS = _struct(
-    ("seq", T.LongType()),
-    ("card_no", T.StringType()),
-    ("kind", T.StringType()),
-    ("id", T.StringType()),
-    ("amount", MONEY),
-    ("reason", T.StringType()),
-    ("balance_after", MONEY),
-    ("limit_after", MONEY),
-)
