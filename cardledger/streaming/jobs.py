@@ -337,15 +337,32 @@ def stream_purchase_history(decisions: DataFrame, output: str, checkpoint: str)
 
 
 def stream_dedupe_redeliveries(purchases: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Each purchase id passes once; seen ids are kept in checkpointed state."""
+    """Each purchase id passes once, as its lowest-seq delivery; seen ids live in checkpointed state.
+
+    A streaming aggregation keyed by id keeps the first delivery (lowest
+    seq) in the state store, so two deliveries in one micro-batch resolve
+    the same way as across batches.  Update mode re-emits an id when a
+    redelivery touches it, with the same first delivery; each batch is
+    written under its batch id and :func:`read_first_deliveries` keeps one
+    row per id.
+    """
+    first = purchases.groupBy("id").agg(
+        F.min_by(F.struct("card_no", "amount", "ts"), F.col("seq")).alias("_row"), F.min("seq").alias("seq")
+    ).select("id", "_row.card_no", "_row.amount", "_row.ts", "seq")
     return _available_now(
-        purchases.dropDuplicates(["id"]).select("id", "card_no", "amount", "ts")
-        .writeStream.format("parquet")
-        .option("path", output),
+        first.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, output, bid)),
         checkpoint,
     ).start()
 
 
+def read_first_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """One row per purchase id from the deduplicated stream's output."""
+    rows = spark.read.parquet(path)
+    return rows.groupBy("id").agg(
+        F.min_by(F.struct("card_no", "amount", "ts"), F.col("seq")).alias("_row")
+    ).select("id", "_row.card_no", "_row.amount", "_row.ts")
+
+
 # ------------------------------------------------------------------ intake
 
 def stream_ingest_purchase_requests(
