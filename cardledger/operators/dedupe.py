@@ -23,6 +23,10 @@ def first_by(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     return reduced.select(key, *[F.col(f"_row.{c}").alias(c) for c in others], order).select(*df.columns)
 
 
-def first_delivery(purchase_log: DataFrame) -> DataFrame:
-    """Purchases with redeliveries and captured copies removed."""
-    return first_by(purchase_log.select("id", "card_no", "amount", "ts", "seq"), "id")
+def first_delivery(purchase_log: DataFrame, columns=("card_no", "amount", "ts")) -> DataFrame:
+    """Purchases with redeliveries and captured copies removed.
+
+    Only ``columns`` (besides ``id`` and ``seq``) are carried, so a report
+    that needs fewer columns reads fewer from the scan.
+    """
+    return first_by(purchase_log.select("id", *columns, "seq"), "id")

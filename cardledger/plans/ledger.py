@@ -81,7 +81,7 @@ def join_state_asof(spark: SparkSession, base_dir: str, rows_per_split: int = DE
     which keeps tombstones (a null value) rather than skipping them.
     """
     ledger = Ledger(spark, base_dir)
-    purchases = first_delivery(ledger.purchase_log).select("card_no", "seq", "id")
+    purchases = first_delivery(ledger.purchase_log, ("card_no",))
     limits = ledger.limit_log.select(
         "card_no", "seq", F.struct(F.col("seq").alias("s"), F.col("credit_limit").alias("v")).alias("_lim")
     )

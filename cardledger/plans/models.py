@@ -95,7 +95,7 @@ def risk_score(model) -> F.Column:
 def card_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per card: volume, mean ticket, live decline rate, payment habit and limit."""
     ledger = Ledger(spark, base_dir)
-    purchases = first_delivery(ledger.purchase_log).groupBy("card_no").agg(
+    purchases = first_delivery(ledger.purchase_log, ("card_no", "amount")).groupBy("card_no").agg(
         F.count(F.lit(1)).alias("purchases"), F.avg(F.col("amount").cast("double")).alias("mean_ticket")
     )
     decisions = first_by(ledger.decision_log.select("id", "card_no", "status", "seq"), "id").groupBy("card_no").agg(

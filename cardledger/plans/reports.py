@@ -250,7 +250,7 @@ def late_purchase_report(
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
 ) -> DataFrame:
     """Purchases stamped more than ``late_after`` before one that reached the card's log earlier."""
-    purchases = first_delivery(Ledger(spark, base_dir).purchase_log).select("id", "card_no", "seq", "ts")
+    purchases = first_delivery(Ledger(spark, base_dir).purchase_log, ("card_no", "ts"))
     scanned = running(purchases, "card_no", "seq", [Running("prior_max_ts", "max", "ts", inclusive=False)],
                       rows_per_split)
     lag_us = F.unix_micros("prior_max_ts") - F.unix_micros("ts")

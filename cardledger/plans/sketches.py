@@ -31,7 +31,7 @@ def approx_distinct_cards_daily(spark: SparkSession, base_dir: str) -> DataFrame
 
 def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of positive purchase amounts."""
-    purchases = first_delivery(Ledger(spark, base_dir).purchase_log)
+    purchases = first_delivery(Ledger(spark, base_dir).purchase_log, ("amount",))
     positive = purchases.filter(F.col("amount") > 0)
     est = positive.agg(
         F.percentile_approx("amount", list(QUANTILES), QUANTILE_ACCURACY).alias("q")
@@ -47,7 +47,7 @@ def approx_heavy_cards(spark: SparkSession, base_dir: str, share: float = HEAVY_
     Counting is a hash aggregate with partial aggregation in every task;
     the total is a scalar subquery over the same per-card table.  Counts are exact, which is within any requested error.
     """
-    purchases = first_delivery(Ledger(spark, base_dir).purchase_log)
+    purchases = first_delivery(Ledger(spark, base_dir).purchase_log, ("card_no",))
     per_card = purchases.groupBy("card_no").agg(F.count(F.lit(1)).alias("purchases"))
     total = per_card.agg(F.sum("purchases")).scalar()
     return per_card.filter(F.col("purchases") >= total * F.lit(share)).select(
