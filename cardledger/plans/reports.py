@@ -279,3 +279,32 @@ def limit_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return scanned.filter(F.col("_prev").isNotNull()).select(
         "card_no", "seq", "ts", old.alias("old_limit"), new.alias("new_limit"), change.alias("change")
     )
+
+
+HOT_SHARE = 0.05
+
+
+def daily_hot_cards(spark: SparkSession, base_dir: str, share: float = HOT_SHARE) -> DataFrame:
+    """Per UTC day, cards holding at least ``share`` of that day's purchases, with their decline rate.
+
+    A card that suddenly carries a large part of the traffic is a runaway
+    client or a probe.  Counts per day and card are partially aggregated in
+    every task, and the day totals come from the same small per-day table.
+    """
+    decisions = authorize_sequential(spark, base_dir).withColumn("day", F.to_date("ts"))
+    per_card = decisions.groupBy("day", "card_no").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_if(F.col("status") == S.ACCEPTED).alias("accepted"),
+        F.count_if(F.col("status") == S.REJECTED).alias("rejected"),
+    )
+    per_day = per_card.groupBy("day").agg(F.sum("purchases").alias("_day_total"))
+    joined = per_card.join(per_day, "day")
+    return joined.filter(F.col("purchases") >= F.col("_day_total") * F.lit(share)).select(
+        "day",
+        "card_no",
+        "purchases",
+        (F.col("purchases") / F.col("_day_total")).cast("double").alias("share"),
+        "accepted",
+        "rejected",
+        (F.col("rejected") / F.col("purchases")).cast("double").alias("decline_rate"),
+    )

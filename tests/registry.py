@@ -10,6 +10,7 @@ BATCH = {
     "card_utilization": reports.card_utilization,
     "monthly_card_activity": reports.monthly_card_activity,
     "daily_purchase_volume": reports.daily_purchase_volume,
+    "daily_hot_cards": reports.daily_hot_cards,
     "top_spending_cards": reports.top_spending_cards,
     "card_activity_profile": reports.card_activity_profile,
     "snapshot_vs_sequential": reports.snapshot_vs_sequential,
