@@ -29,3 +29,25 @@ def test_split_scan_equals_window(spark):
     )
     cols = ["card_no", "seq", "v", "pos", "total", "prior"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_reports_with_forced_splits_equal_unsplit(spark):
+    import support
+
+    from cardledger.plans import history, ledger, topics
+
+    base = support.data_dir("sf0.01")
+    log = spark.read.parquet(f"{base}/decision_log.parquet")
+    split = history.purchase_history(log, rows_per_split=40).collect()
+    plain = history.purchase_history(log).collect()
+    assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
+
+    scan_split = topics.event_log_scan(spark, base, rows_per_split=30).collect()
+    scan_plain = topics.event_log_scan(spark, base).collect()
+    assert sorted(map(tuple, scan_split)) == sorted(map(tuple, scan_plain))
+
+    adj = spark.read.parquet(f"{base}/adjustment_log.parquet")
+    bal = spark.read.parquet(f"{base}/balance_log.parquet")
+    b_split = ledger.balance_updates(adj, bal, rows_per_split=20).collect()
+    b_plain = ledger.balance_updates(adj, bal).collect()
+    assert sorted(map(tuple, b_split)) == sorted(map(tuple, b_plain))
