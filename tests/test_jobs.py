@@ -59,3 +59,13 @@ def test_replay_and_landing_jobs(spark, tmp_path):
     assert seqs.distinct().count() == seqs.count()
     hist = history.run_build_purchase_history(spark, base, str(tmp_path / "hist"))
     assert spark.read.parquet(hist).count() == spark.read.parquet(f"{base}/decision_log.parquet").count()
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    import json
+
+    from cardledger.__main__ import main
+
+    main(["replay", support.data_dir("sf0.001"), str(tmp_path / "cli")])
+    outputs = json.loads(capsys.readouterr().out.strip().splitlines()[-1])["outputs"]
+    assert spark.read.parquet(outputs["decisions"]).count() > 0
