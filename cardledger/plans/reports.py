@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import schemas as S
+from cardledger.functions.dates import utc_date, utc_month
 from cardledger.operators import changelog
 from cardledger.operators.dedupe import first_by, first_delivery
 from cardledger.operators.prefix import DEFAULT_ROWS_PER_SPLIT, Running, running
@@ -129,7 +130,7 @@ def monthly_card_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger = Ledger(spark, base_dir)
     decisions = authorize_sequential(spark, base_dir).select(
         "card_no",
-        F.trunc(F.to_date("ts"), "month").alias("month"),
+        utc_month("ts").alias("month"),
         (F.col("status") == S.ACCEPTED).cast("int").alias("_acc"),
         F.when(F.col("status") == S.ACCEPTED, F.col("amount")).alias("_acc_amount"),
         (F.col("status") == S.REJECTED).cast("int").alias("_rej"),
@@ -137,7 +138,7 @@ def monthly_card_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     adjustments = ledger.adjustment_log.select(
         "card_no",
-        F.trunc(F.to_date("ts"), "month").alias("month"),
+        utc_month("ts").alias("month"),
         F.lit(0).alias("_acc"),
         F.lit(None).cast(S.MONEY).alias("_acc_amount"),
         F.lit(0).alias("_rej"),
@@ -155,7 +156,7 @@ def daily_purchase_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases, decisions, accepted amount and active cards per UTC day."""
     decisions = authorize_sequential(spark, base_dir)
     accepted = F.col("status") == S.ACCEPTED
-    return decisions.groupBy(F.to_date("ts").alias("day")).agg(
+    return decisions.groupBy(utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count_if(accepted).alias("accepted"),
         _money_sum(F.when(accepted, F.col("amount"))).alias("accepted_amount"),
@@ -188,7 +189,7 @@ def card_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("purchases"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.count_distinct(F.to_date("ts")).alias("active_days"),
+        F.count_distinct(utc_date("ts")).alias("active_days"),
         (F.sum("amount").cast("double") / F.count("amount").cast("double")).alias("mean_amount"),
         F.max("amount").alias("max_amount"),
     )
@@ -291,7 +292,7 @@ def daily_hot_cards(spark: SparkSession, base_dir: str, share: float = HOT_SHARE
     client or a probe.  Counts per day and card are partially aggregated in
     every task, and the day totals come from the same small per-day table.
     """
-    decisions = authorize_sequential(spark, base_dir).withColumn("day", F.to_date("ts"))
+    decisions = authorize_sequential(spark, base_dir).withColumn("day", utc_date("ts"))
     per_card = decisions.groupBy("day", "card_no").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count_if(F.col("status") == S.ACCEPTED).alias("accepted"),

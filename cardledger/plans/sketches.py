@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.functions.dates import utc_date
 from cardledger.operators.dedupe import first_delivery
 from cardledger.sources.tables import Ledger
 
@@ -24,7 +25,7 @@ HEAVY_SHARE = 0.01
 def approx_distinct_cards_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct cards with purchases per UTC day."""
     log = Ledger(spark, base_dir).purchase_log
-    return log.groupBy(F.to_date("ts").alias("day")).agg(
+    return log.groupBy(utc_date("ts").alias("day")).agg(
         F.approx_count_distinct("card_no", DISTINCT_RSD).cast("double").alias("distinct_cards")
     )
 
