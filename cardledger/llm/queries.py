@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import exact_dedup, matrices, mixing, packing
+from cardledger.llm import exact_dedup, matrices, mixing, packing, private_data as private, quality, repeated_passages as passages
 from cardledger.llm.shared import table
 
 
@@ -30,3 +30,28 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes to bring its source to the target."""
     return mixing.taken_words(table(spark, sf_dir, "documents")).drop("row")
+
+
+def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data, by kind and place."""
+    found = private.private_spans(table(spark, sf_dir, "documents"))
+
+    def count(kind):
+        return F.size(F.filter("certain", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(count, private.PATTERNS), F.sha2(places("certain"), 256).alias("base_sha256"),
+                        places(F.array_sort(F.concat("certain", "added"))).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being good prose, and whether it stays."""
+    return quality.quality(table(spark, sf_dir, "documents")).select("doc_id", "votes", "quality", "kept")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too, and a digest of what remains without it."""
+    cut = passages.without_repeats(table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -54,3 +54,22 @@ def ascii_lower(text: Column) -> Column:
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+#: 64-bit words of the bit table in :func:`likely_among`: 1 MB in all, whatever the input.
+BIT_WORDS = 1 << 17
+
+
+def likely_among(df: DataFrame, wanted: DataFrame, key: str, others: bool = False) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few more; or all ``others``, whose key is certainly not.
+
+    Before a join this keeps most other rows, and their texts, out of the
+    shuffle. Keys set bits in a table of fixed size, which is broadcast. If
+    more keys are wanted than it has bits, more rows pass; none is ever lost.
+    """
+    place = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright(place, 6), F.lit(BIT_WORDS))
+    words = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return df.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0),
+                   "left_anti" if others else "left_semi")
