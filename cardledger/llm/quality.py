@@ -32,7 +32,7 @@ GRADES = 20
 #: Signs of junk: words that show it, and the share of them from which on the labeller votes against a text. Below that
 #: it abstains, as the lack of one kind of junk says little.
 SIGNS = {
-    "symbols": r"[#$%&*+=<>\\^~{}\[\]|]",
+    "symbols": r"[#$%&*<>\\^~{}\[\]|]",
     "shouts": "^[^a-zß-öø-ÿ]*[A-ZÀ-ÖØ-Þ]{2}[^a-zß-öø-ÿ]*$",
     "separators": r"^[|/\\_-]+$",
 }
@@ -147,3 +147,13 @@ def quality(docs: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "
     scored = _score(stored, fit(stored, training_docs), "measures")
     return scored.select("doc_id", "row", "measures", votes("measures").alias("votes"), "quality",
                          (F.col("quality") >= 0.5).alias("kept"))
+
+
+def good(docs: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that :func:`quality` keeps, with all their columns.
+
+    Texts are measured twice, which is cheap, and never shuffled.
+    """
+    ids = measured(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))).select("row.doc_id", "measures")
+    model = fit(Workspace(docs.sparkSession, "quality").store(ids, "measures"), training_docs)
+    return _score(measured(docs, text_col), model, "measures").filter("quality >= 0.5").select("row.*")

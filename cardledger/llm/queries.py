@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import exact_dedup, matrices, mixing, packing, private_data as private, quality, repeated_passages as passages
+from cardledger.llm import exact_dedup, matrices, mixing, near_duplicates as near, neighbours, packing, private_data as private, quality, repeated_passages as passages
 from cardledger.llm.shared import table
 
 
@@ -55,3 +55,14 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document stands elsewhere too, and a digest of what remains without it."""
     cut = passages.without_repeats(table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near.near_duplicates(table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 100 = 0"))
