@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.packing import END_ID, LENGTH, binary_rows, with_ends
+from cardledger.llm.batches import binary_rows, slices
+from cardledger.llm.packing import END_ID, LENGTH, RUN_BYTES, with_ends
 from cardledger.llm.tokens import word_encoder
 
 
@@ -76,7 +77,7 @@ def packed_matrices(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_i
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(b for b in batches if b.num_rows):
+        for number, batch in enumerate(slices(batches, size=RUN_BYTES)):
             ids, ends = with_ends(*word_encoder(tokenizer).encode(batch["text"]), end_id)
             tokens = np.diff(ends)
             pieces = -(-tokens // length)

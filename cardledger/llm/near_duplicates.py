@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.llm.batches import binary_rows, slices
 from cardledger.llm.components import components
 from cardledger.llm.fingerprints import Fingerprints
-from cardledger.llm.packing import binary_rows, joined
 from cardledger.llm.shared import Workspace, likely_among
 
 WORDS = 5
@@ -59,12 +59,16 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         more = np.where(i < length, word[np.minimum(start + i, max(0, len(word) - 1))], np.uint64(i)) if len(word) else value
         value = (value ^ more) * _MIX
         value ^= value >> np.uint64(32)
-    text = np.repeat(np.arange(len(count)), grams)
-    order = np.lexsort((value, text))
-    value = value[order]
+    _sort_each(value, ends)
     first = np.ones(len(value), dtype=bool)
-    first[1:] = (value[1:] != value[:-1]) | (text[1:] != text[:-1])
-    return value[first], np.concatenate([[0], np.cumsum(np.bincount(text[first], minlength=len(count)))]).astype(np.int64)
+    first[1:] = value[1:] != value[:-1]
+    first[ends[:-1][grams > 0]] = True
+    return value[first], np.concatenate([[0], np.cumsum(first)])[ends]
+
+
+def _sort_each(values: np.ndarray, ends: np.ndarray) -> None:
+    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+        values[start:end].sort()
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -76,9 +80,9 @@ def _summary(n: int):
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = np.zeros(SLOTS, dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             grams, ends = ngram_sets(batch["text"], n)
-            hits += np.bincount((grams >> np.uint64(40)) % SLOTS, minlength=SLOTS)
+            hits += np.bincount(_slot(grams), minlength=SLOTS)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(g)]) for g in (grams, (grams ^ (grams >> np.uint64(29))) * _MIX)]
             yield pa.record_batch({
                 "row": batch["row"], "size": pa.array(np.diff(ends).astype(np.int32)), "one": _signed(sums[0][ends[1:]] - sums[0][ends[:-1]]),
@@ -90,23 +94,32 @@ def _summary(n: int):
 
 
 def _prefixes(n: int, percent: int, hits: np.ndarray):
-    """The rarest n-grams of each set, enough of them for any similar set to share one."""
+    """The rarest n-grams of each set, enough of them for any similar set to share one.
+
+    The rank of its slot makes up an n-gram's first 16 bits, so plain order has the rare ones first.
+    """
+    rank = np.empty(SLOTS, dtype=np.uint64)
+    rank[np.argsort(hits, kind="stable")] = np.arange(SLOTS, dtype=np.uint64)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             grams, ends = ngram_sets(batch["text"], n)
+            grams = (rank[_slot(grams)] << np.uint64(48)) | (grams >> np.uint64(16))
+            _sort_each(grams, ends)
             size = np.diff(ends)
-            text = np.repeat(np.arange(len(size)), size)
-            order = np.lexsort((grams, hits[(grams >> np.uint64(40)) % SLOTS], text))
-            place = np.arange(len(grams)) - ends[text]
-            given = place < (size - -(-size * percent // 100) + 1)[text]
-            text, place, grams = text[given], place[given], grams[order][given]
-            yield pa.record_batch({"gram": _signed(grams), "row": batch["row"].take(pa.array(text)),
+            count = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
+            text = np.repeat(np.arange(len(size)), count)
+            place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+            yield pa.record_batch({"gram": _signed(grams[ends[text] + place]), "row": batch["row"].take(pa.array(text)),
                                    "size": pa.array(size[text].astype(np.int32)), "place": pa.array(place.astype(np.int32))})
 
     return prefixes
 
 
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return ((grams >> np.uint64(40)) % np.uint64(SLOTS)).astype(np.int64)
+
+
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by n-gram, those whose n-gram another row has too."""
     held = None
@@ -157,7 +170,7 @@ def _similar(percent: int):
 
 def _sets(n: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             grams, ends = ngram_sets(batch["text"], n)
             yield pa.record_batch({"row": batch["row"], "grams": binary_rows(grams, ends)})
 

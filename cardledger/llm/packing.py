@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.llm.batches import binary_rows, joined, slices
 from cardledger.llm.shared import Workspace
 from cardledger.llm.tokens import word_encoder
 
 LENGTH = 2048
 END_ID = 1
+#: Bytes of text encoded at a time. Larger than elsewhere, as looking up the known words has a fixed cost.
+RUN_BYTES = 16_000_000
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -30,18 +33,6 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def binary_rows(data: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Consecutive slices of ``data``, as little-endian bytes; ``ends`` begins with 0."""
-    offsets = (ends * data.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def joined(rows: pa.Array, dtype: str) -> np.ndarray:
-    """The values of all binary rows, one after the other."""
-    ends = np.frombuffer(rows.buffers()[1], dtype=np.int32)[rows.offset:rows.offset + len(rows) + 1]
-    return np.frombuffer(rows.buffers()[2] or b"", dtype=np.uint8)[ends[0]:ends[-1]].view(dtype)
-
-
 def with_ends(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with ``end_id`` after each text, and the new bounds."""
     return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
@@ -57,7 +48,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in batches:
+        for batch in slices(batches, size=RUN_BYTES):
             ids, ends = with_ends(*word_encoder(tokenizer, special).encode(batch["text"]), end_id)
             tokens = np.diff(ends)
             yield pa.record_batch({

@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.llm.batches import slices
 from cardledger.llm.shared import Workspace
 from cardledger.llm.weak_labels import posteriors
 
@@ -80,7 +81,7 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``row`` (all columns of ``docs`` as one) and ``measures``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = shares(batch["text"])
             yield pa.record_batch({"row": batch["row"], "measures": pa.StructArray.from_arrays(
                 [pa.array(found[name]) for name in MEASURES], names=list(MEASURES))})

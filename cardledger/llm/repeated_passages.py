@@ -26,11 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.llm.batches import joined, slices
 from cardledger.llm.fingerprints import Fingerprints
-from cardledger.llm.packing import joined
 from cardledger.llm.shared import Workspace, likely_among
 
 LENGTH = 200
@@ -38,8 +39,6 @@ LENGTH = 200
 GRAM = 32
 #: Neighbouring passages that make up a block in the second pass.
 BLOCK = 16
-#: Bytes of text handled at a time, to bound memory; a longer text is handled by itself.
-CHUNK_BYTES = 4_000_000
 
 
 def smallest_grams(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -82,17 +81,11 @@ def runs(data: np.ndarray, ends: np.ndarray, length: int, gram: int) -> tuple[Fi
     return prints, {"doc": doc[first], "gram": hashes[place[begin]], "first": begin, "last": start[last], "place": place[begin]}
 
 
-def chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Bytes, text bounds and row ids of some of a batch's texts at a time."""
+def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a batch's texts, the texts' bounds among them, and their rows."""
     texts = batch["text"].cast(pa.binary())
-    lengths = np.diff(np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1])
-    rows, at = batch["row"].to_numpy(), 0
-    total = np.cumsum(lengths, dtype=np.int64)
-    while at < len(texts):
-        done = total[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(total, done + CHUNK_BYTES, side="right")))
-        yield (joined(texts.slice(at, to - at), "u1"), np.concatenate([[0], np.cumsum(lengths[at:to], dtype=np.int64)]), rows[at:to])
-        at = to
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
+    return joined(texts, "u1"), ends, batch["row"].to_numpy()
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -109,16 +102,16 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
 
 def _first_digits(length: int, gram: int):
     def first_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data, ends, rows in chunks(batch):
-                prints, run = runs(data, ends, length, gram)
-                base = ends[run["doc"]]
-                first = pa.array((run["first"] - base).astype(np.int32))
-                yield pa.record_batch({
-                    "row": pa.array(rows[run["doc"]]), "run": first, "place": pa.array((run["place"] - base).astype(np.int32)),
-                    "key": _signed(run["gram"]), "whole": _signed(prints.of(run["first"], run["last"] + length)),
-                    "first": first, "last": pa.array((run["last"] - base).astype(np.int32)),
-                })
+        for batch in slices(batches):
+            data, ends, rows = flat(batch)
+            prints, run = runs(data, ends, length, gram)
+            base = ends[run["doc"]]
+            first = pa.array((run["first"] - base).astype(np.int32))
+            yield pa.record_batch({
+                "row": pa.array(rows[run["doc"]]), "run": first, "place": pa.array((run["place"] - base).astype(np.int32)),
+                "key": _signed(run["gram"]), "whole": _signed(prints.of(run["first"], run["last"] + length)),
+                "first": first, "last": pa.array((run["last"] - base).astype(np.int32)),
+            })
 
     return first_digits
 
@@ -127,9 +120,7 @@ def _later_digits(length: int, gram: int, block: int):
     """Cuts rows, given with the text from their first to the end of their last passage, into blocks of passages."""
 
     def later_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches):
             first, last, place = (batch[c].to_numpy().astype(np.int64) for c in ("first", "last", "place"))
             prints = Fingerprints(joined(batch["text"], "u1"))
             base = np.concatenate([[0], np.cumsum(last - first + length)])[:-1] - first

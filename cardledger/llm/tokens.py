@@ -84,10 +84,13 @@ class WordEncoder:
         distinct = words.dictionary
         if len(self.words) > MAX_WORDS:
             self._forget()
-        new = distinct.filter(pc.invert(pc.is_in(distinct, value_set=self.words)))
-        if len(new):
+        slots = pc.index_in(distinct, value_set=self.words)
+        unknown, known = slots.is_null().to_numpy(zero_copy_only=False), len(self.words)
+        slots = slots.fill_null(0).to_numpy().copy()
+        if unknown.any():
+            new = distinct.filter(pa.array(unknown))
             self._learn(new)
-        slots = pc.index_in(distinct, value_set=self.words).to_numpy(zero_copy_only=False)
+            slots[unknown] = pc.index_in(new, value_set=self.words.slice(known)).to_numpy() + known
         places = words.indices
         empty = places.is_null().to_numpy(zero_copy_only=False)
         places = places.fill_null(0).to_numpy(zero_copy_only=False)
