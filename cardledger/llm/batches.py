@@ -31,5 +31,6 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + size, side="right")))
-            yield batch.slice(at, to - at)
+            # A copy, as offsets of sliced arrays survive some kernels and not others.
+            yield batch.take(pa.array(np.arange(at, to)))
             at = to
