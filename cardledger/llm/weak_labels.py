@@ -14,10 +14,11 @@ def posteriors(counts: Mapping[Votes, int], rounds: int = ROUNDS) -> dict[Votes,
     """The chance that items with these votes are positive, by expectation-maximisation.
 
     Each labeller has a rate for each of its votes on positive and on negative
-    items. Rates begin at taking every labeller to be mostly right.
+    items. Rates begin at taking every labeller to be
+    mostly right, above all in its votes against.
     """
     labellers = range(max(map(len, counts), default=0))
-    rates = [[{-1: 0.5, 0: 0.3, 1: 0.2}, {-1: 0.2, 0: 0.3, 1: 0.5}] for _ in labellers]
+    rates = [[{-1: 0.45, 0: 0.35, 1: 0.2}, {-1: 0.1, 0: 0.35, 1: 0.55}] for _ in labellers]
     share, chances = 0.5, {}
     for _ in range(rounds):
         chances = {votes: chance(math.log(share / (1 - share)) + sum(
