@@ -93,9 +93,11 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def votes(measured: str):
     against = [F.when(F.col(f"{measured}.{name}") >= bound, -1).otherwise(0) for name, bound in BOUNDS.items()]
+    sign = F.greatest(*(F.col(f"{measured}.{name}") / bound for name, bound in BOUNDS.items()))
     common, (low, high) = F.col(f"{measured}.common"), COMMON_BOUNDS
-    plain = F.greatest(*(F.col(f"{measured}.{name}") / bound for name, bound in BOUNDS.items())) < PLAIN
-    return F.array(*against, F.when(plain, 1).otherwise(0), F.when(common >= high, 1).when(common <= low, -1).otherwise(0))
+    # Common words speak for a text only as long as no sign of junk does against it: junk may be made of prose.
+    return F.array(*against, F.when(sign < PLAIN, 1).otherwise(0),
+                   F.when((common >= high) & (sign < 1), 1).when(common <= low, -1).otherwise(0))
 
 
 def _hashed(df: DataFrame, measured: str) -> DataFrame:
