@@ -2,13 +2,12 @@
 
 Two sets that similar share one of their rarest n-grams, if each gives enough
 of them. So every document gives a prefix of its set, rarest first, and only
-documents that meet in such an n-gram are compared. Their sizes the places
-where they meet and how often they do bound the similarity from above and rule
-out most pairs.
+documents that meet in such an n-gram are compared. Their sizes and the places
+where they meet bound the similarity from above and rule out most pairs.
 
 Large groups of copies do not give all their pairs. Equal sets are joined
-first. Then each document is compared with the one partner it meets most
-often, which connects the groups. Pairs inside a component cannot change it
+first. Then each document is compared with one typical text of those it meets,
+which connects the groups. Pairs inside a component cannot change it
 any more; what is left are pairs across components, and these are all compared.
 """
 
@@ -206,9 +205,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     met = work.store(met, "met")
     met = work.store(met.join(equal, met["row"] == equal["a"], "left_anti"), "distinct")
 
-    # Each document and the partner that it meets most often among the first rows of its n-grams.
-    heads = work.store(met.groupBy("gram").agg(F.min(F.struct("row", "size", "place")).alias("y"), F.count(F.lit(1)).alias("n"))
-                       .filter("n > 1").select("gram", "y.*"), "heads")
+    # The n-grams of a group's most typical text are the most widely shared. It heads them, as most others are similar to it.
+    crowds = met.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    typical = met.join(crowds, "gram").groupBy("row").agg((F.sum("n") / F.first("size")).alias("typical"))
+    best = F.max(F.struct("typical", -F.col("row"), "row", "size", "place")).alias("y")
+    heads = work.store(met.join(typical, "row").groupBy("gram").agg(best).select("gram", "y.row", "y.size", "y.place"), "heads")
+    # Each document and the head that it meets most often.
     pairs = met.alias("x").join(heads.alias("y"), "gram").filter((F.col("x.row") != F.col("y.row")) & _possible(percent))
     pairs = pairs.groupBy(F.col("x.row").alias("a"), F.col("y.row").alias("b")).count()
     pairs = work.store(pairs.groupBy("a").agg(F.max_by("b", "count").alias("b")), "pairs")
@@ -233,15 +235,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     mixed = work.store(mixed.filter("several > 1").select("gram", F.col("most.component").alias("largest")), "mixed")
     placed = work.store(placed.join(mixed, "gram"), "across")
     small = placed.filter("component != largest")
-    x, y = F.col("x.size"), F.col("y.size")
     across = small.alias("x").join(placed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                                   & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.row") < F.col("y.row")))
-                                   & (100 * F.least(x, y) >= percent * F.greatest(x, y)))
-    # Here a pair meets in every n-gram that both prefixes have, and similar sets have many of those.
-    least = _overlap(x, y, percent) + 1 - F.ceil(F.greatest(x, y) * F.lit(percent) / 100)
-    across = across.groupBy(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).agg(
-        F.count(F.lit(1)).alias("met"), F.first(least).alias("least"), F.bool_or(_possible(percent)).alias("possible")
-    ).filter("possible and met >= least").select("a", "b")
+                                   & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.row") < F.col("y.row"))) & _possible(percent))
+    across = across.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
     tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = compared(work.store(across.join(tried, ["a", "b"], "left_anti"), "more-pairs"), "more-links")
 
