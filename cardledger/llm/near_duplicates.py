@@ -30,6 +30,8 @@ WORDS = 5
 PERCENT = 75
 #: Counters that estimate how common an n-gram is. Only very common ones need to stand out.
 SLOTS = 1 << 16
+#: Shared n-grams asked of a pair before its sets are compared, if their prefixes are long enough to have as many.
+MEETINGS = 6
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -143,11 +145,18 @@ def _overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * F.lit(percent) / F.lit(100 + percent))
 
 
-def _possible(percent: int) -> Column:
-    """Length and positional filter for a meeting of ``x`` and ``y``."""
+def _meetings(percent: int) -> Column:
+    """How often similar ``x`` and ``y`` meet at least in the places that :func:`_possible` allows."""
+    x, y = F.col("x.size"), F.col("y.size")
+    in_prefix = _overlap(x, y, percent) + 1 - F.ceil(F.greatest(x, y) * F.lit(percent) / 100)
+    return F.greatest(F.lit(1), F.least(F.lit(MEETINGS), in_prefix))
+
+
+def _possible(percent: int, meetings: Column | int = 1) -> Column:
+    """Length and positional filter for one of the first ``meetings`` of ``x`` and ``y``."""
     x, y = F.col("x.size"), F.col("y.size")
     rest = F.least(x - F.col("x.place"), y - F.col("y.place"))
-    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (rest >= _overlap(x, y, percent))
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (rest + meetings > _overlap(x, y, percent))
 
 
 def _similar(percent: int):
@@ -207,7 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     # The n-grams of a group's most typical text are the most widely shared. It heads them, as most others are similar to it.
     crowds = met.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    typical = met.join(crowds, "gram").groupBy("row").agg((F.sum("n") / F.first("size")).alias("typical"))
+    typical = met.select("gram", "row", "size").join(crowds, "gram").groupBy("row").agg((F.sum("n") / F.first("size")).alias("typical"))
     best = F.max(F.struct("typical", -F.col("row"), "row", "size", "place")).alias("y")
     heads = work.store(met.join(typical, "row").groupBy("gram").agg(best).select("gram", "y.row", "y.size", "y.place"), "heads")
     # Each document and the head that it meets most often.
@@ -236,8 +245,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     placed = work.store(placed.join(mixed, "gram"), "across")
     small = placed.filter("component != largest")
     across = small.alias("x").join(placed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                                   & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.row") < F.col("y.row"))) & _possible(percent))
-    across = across.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
+                                   & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.row") < F.col("y.row")))
+                                   & _possible(percent, _meetings(percent)))
+    across = across.groupBy(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).agg(
+        F.count(F.lit(1)).alias("met"), F.first(_meetings(percent)).alias("least")).filter("met >= least").select("a", "b")
     tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = compared(work.store(across.join(tried, ["a", "b"], "left_anti"), "more-pairs"), "more-links")
 
