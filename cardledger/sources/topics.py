@@ -25,6 +25,9 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
+# Follows a record's value while it is parsed.
+_END = "end of value"
+
 LANDED_PURCHASE = "purchase"
 LANDED_ADJUSTMENT = "adjustment"
 LANDED_AMOUNT = "amount"
@@ -37,6 +40,17 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
+def _whole_json(raw: Column) -> Column:
+    """The text as one JSON value, null if it is none or if anything follows the value.
+
+    The parser ignores what comes after the first value. So the text is parsed as
+    the first of two elements, and the second must be found where it was put.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END}"]')))
+    ends = F.try_variant_get(pair, "$[1]", "string") == _END
+    return F.when(ends, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def _present(f: Column) -> Column:
     return f.isNotNull() & ~F.is_variant_null(f)
 
@@ -76,7 +90,7 @@ def decode(records: DataFrame) -> DataFrame:
     is_adjustment = topic == S.TOPIC_ADJUSTMENTS
     is_amount = topic.isin(*S.AMOUNT_TOPICS)
 
-    df = records.withColumn("_v", F.try_parse_json(raw))
+    df = records.withColumn("_v", _whole_json(raw))
     df = df.select(
         "*",
         F.schema_of_variant("_v").alias("_t"),

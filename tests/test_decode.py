@@ -24,12 +24,18 @@ PURCHASE_VALUES = [
     ('{"id":"h"', "quarantine", None),
     ("", "quarantine", None),
     ("[100]", "quarantine", None),
+    ('{"id":"i","amount":5} junk', "quarantine", None),
+    ('{"id":"j","amount":5}{"id":"k"}', "quarantine", None),
+    ('{"id":"l","amount":5},{"id":"m"}', "quarantine", None),
+    (' {"id":"n","amount":5}\n', "purchase", D("5.00")),
 ]
 AMOUNT_VALUES = [
     ("50000", "amount", D("50000")), ("1E+3", "amount", D("1000")), ("-0.00", "amount", D("0")),
     ('"250.00"', "amount", D("250")), (None, "tombstone", None), ("abc", "quarantine", None),
     ("0.004", "quarantine", None), ("12.345", "quarantine", None), ("[100]", "quarantine", None),
     ("true", "quarantine", None), ("{", "quarantine", None), ("", "quarantine", None),
+    ("12 apples", "quarantine", None), ("1 000", "quarantine", None), ("5 {", "quarantine", None),
+    ("5]", "quarantine", None), ("5,6", "quarantine", None), (" 5 ", "amount", D("5")),
 ]
 ADJUSTMENT_VALUES = [
     ('{"cardNo":"%s","amount":-5,"timestamp":1,"type":"PAYMENT"}' % KEY, "adjustment"),
