@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from cardledger.session import scratch_dir
 
 
+#: Removes a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Workspace:
     """Intermediate tables of one job, in a new folder below the shared checkpoint folder.
 
@@ -25,8 +29,14 @@ class Workspace:
         atexit.register(self._close)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write the rows and read them back. What was shuffled for them is not needed any more and is removed."""
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
