@@ -29,4 +29,5 @@ def components(work: Workspace, links: DataFrame, name: str) -> DataFrame:
         work.drop(f"{name}-{number - 1}")
         names = new.select("row", "component")
         if new.filter("changed").isEmpty():
+            work.drop(f"{name}-links")
             return names

@@ -208,11 +208,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     filled = summary.filter("size > 0").select("row", "size", "one", "other")
     firsts = work.store(filled.groupBy("size", "one", "other").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"), "equal")
     equal = work.store(filled.join(firsts, ["size", "one", "other"]).filter("row != first").select(F.col("row").alias("a"), F.col("first").alias("b")), "copies")
+    work.drop("equal")
 
     given = texts.mapInArrow(_prefixes(words, percent, hits), "gram long, row long, size int, place int")
     met = given.repartition("gram").sortWithinPartitions("gram").mapInArrow(_met, given.schema)
     met = work.store(met, "met")
     met = work.store(met.join(equal, met["row"] == equal["a"], "left_anti"), "distinct")
+    work.drop("met")
 
     # The n-grams of a group's most typical text are the most widely shared. It heads them, as most others are similar to it.
     crowds = met.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -223,6 +225,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     pairs = met.alias("x").join(heads.alias("y"), "gram").filter((F.col("x.row") != F.col("y.row")) & _possible(percent))
     pairs = pairs.groupBy(F.col("x.row").alias("a"), F.col("y.row").alias("b")).count()
     pairs = work.store(pairs.groupBy("a").agg(F.max_by("b", "count").alias("b")), "pairs")
+    work.drop("heads")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("row")).union(pairs.select(F.col("b").alias("row"))).distinct()
@@ -239,10 +242,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     # N-grams in which several components meet. Rows of all but the largest are paired with those of other components.
     placed = work.store(met.join(named, "row", "left").withColumn("component", F.coalesce("component", "row")), "placed")
+    work.drop("distinct")
     crowds = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = crowds.groupBy("gram").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("several"))
     mixed = work.store(mixed.filter("several > 1").select("gram", F.col("most.component").alias("largest")), "mixed")
     placed = work.store(placed.join(mixed, "gram"), "across")
+    work.drop("placed")
     small = placed.filter("component != largest")
     across = small.alias("x").join(placed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
                                    & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.row") < F.col("y.row")))
@@ -250,7 +255,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     across = across.groupBy(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).agg(
         F.count(F.lit(1)).alias("met"), F.first(_meetings(percent)).alias("least")).filter("met >= least").select("a", "b")
     tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = compared(work.store(across.join(tried, ["a", "b"], "left_anti"), "more-pairs"), "more-links")
+    across = work.store(across.join(tried, ["a", "b"], "left_anti"), "more-pairs")
+    work.drop("across")
+    more = compared(across, "more-links")
 
     named = components(work, equal.union(links).union(more), "components")
     ids = rows.select("row", "doc_id").join(summary.filter("hits is null").select("row", "size"), "row").join(named, "row", "left")
