@@ -2,18 +2,11 @@
 
 A window ``PARTITION BY key ORDER BY seq`` puts every row of a key in one
 task.  When one card carries a third of all rows that task is the whole job.
-This operator computes the same running values in two levels:
-
-1. A cheap aggregate finds the keys with more than ``rows_per_split`` rows
-   (at most ``n / rows_per_split`` of them, so the list is small by
-   construction) together with their ``seq`` range.
-2. A hot key's rows are cut into contiguous ``seq`` ranges of about
-   ``rows_per_split`` rows each.  Windows run per ``(key, range)``; the
-   totals of earlier ranges, a table of at most ``n / rows_per_split`` rows,
-   are added back as offsets.
-
-Cold keys keep one range and get no offset, so for them the plan is the
-plain window.  Results are identical to the single window for any split.
+So all keys are cut at the same places of ``seq``, which are quantiles of the
+whole input: however hot a key is and however its rows bunch up, one range
+holds no more than its share of all rows.  Windows run per ``(key, range)``,
+and a join adds the totals of the key's earlier ranges.  Results are
+identical to the single window for any number of ranges.
 """
 
 from __future__ import annotations
@@ -21,11 +14,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
-MAX_SPLIT_KEYS = 10_000
+#: Places of ``seq`` from which the cuts are taken, so also the finest division.
+QUANTILES = 1000
 _RANGE = "_range"
 
 
@@ -42,24 +37,14 @@ class Running:
     inclusive: bool = True
 
 
-def _within(spec: Running, keys: list[str], order: str) -> Column:
-    frame = Window.unboundedPreceding, (Window.currentRow if spec.inclusive else -1)
-    w = Window.partitionBy(*keys, _RANGE).orderBy(order).rowsBetween(*frame)
-    if spec.how == "count":
-        return F.count(F.lit(1)).over(w)
-    if spec.how == "sum":
-        return F.sum(spec.column).over(w)
-    if spec.how == "max":
-        return F.max(spec.column).over(w)
-    raise ValueError(spec.how)
-
-
 def _total(spec: Running) -> Column:
     if spec.how == "count":
         return F.count(F.lit(1))
     if spec.how == "sum":
         return F.sum(spec.column)
-    return F.max(spec.column)
+    if spec.how == "max":
+        return F.max(spec.column)
+    raise ValueError(spec.how)
 
 
 def _combine(spec: Running, offset: Column, within: Column) -> Column:
@@ -70,16 +55,20 @@ def _combine(spec: Running, offset: Column, within: Column) -> Column:
     return F.when(within.isNull(), offset).when(offset.isNull(), within).otherwise(offset + within)
 
 
-def hot_keys(df: DataFrame, keys: list[str], order: str, rows_per_split: int) -> list:
-    """Keys with more than ``rows_per_split`` rows, with their row count and seq range."""
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-        .filter(F.col("_n") > rows_per_split)
-        .orderBy(F.desc("_n"))
-        .limit(MAX_SPLIT_KEYS)
-    )
-    return stats.collect()
+def in_ranges(df: DataFrame, order: str, rows_per_split: int) -> DataFrame:
+    """``df`` with the number of the range that each row's ``order`` falls into.
+
+    One aggregate over ``order`` gives the cuts.  Rows of equal order share a range.
+    """
+    shares = [i / QUANTILES for i in range(1, QUANTILES)]
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(order, shares, 10 * QUANTILES).alias("cuts")).first()
+    ranges = min(QUANTILES, max(1, math.ceil(found["n"] / rows_per_split)))
+    cuts = [found["cuts"][i * QUANTILES // ranges - 1] for i in range(1, ranges)] if found["cuts"] else []
+    splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
+    if len(splits) == 2:
+        return df.withColumn(_RANGE, F.lit(0.0))
+    placed = df.withColumn("_order_value", F.coalesce(F.col(order).cast("double"), F.lit(-math.inf)))
+    return Bucketizer(splits=splits, inputCol="_order_value", outputCol=_RANGE).transform(placed).drop("_order_value")
 
 
 def running(
@@ -89,51 +78,25 @@ def running(
     specs: list[Running],
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
 ) -> DataFrame:
-    """``df`` with one column per spec holding the running value in ``order`` per key."""
+    """``df`` with one column per spec holding the running value in ``order`` per key.  Null keys are one key."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    spark = df.sparkSession
-    hot = hot_keys(df, keys, order, rows_per_split)
-    if not hot:
-        ranged = df.withColumn(_RANGE, F.lit(0))
-        out = ranged
-        for s in specs:
-            out = out.withColumn(s.name, _within(s, keys, order))
-        return out.drop(_RANGE)
-
-    splits = spark.createDataFrame(
-        [tuple(r[k] for k in keys) + (r["_lo"], r["_hi"], math.ceil(r["_n"] / rows_per_split)) for r in hot],
-        schema=df.select(*keys).schema.add("_lo", "long").add("_hi", "long").add("_splits", "long"),
-    )
-    # The split table has at most MAX_SPLIT_KEYS rows: safe to broadcast.
-    ranged = df.join(F.broadcast(splits), keys, "left").withColumn(
-        _RANGE,
-        F.when(
-            F.col("_splits").isNull(),
-            F.lit(0),
-        ).otherwise(
-            F.floor(
-                (F.col(order) - F.col("_lo")).cast("double")
-                / (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-                * F.col("_splits")
-            ).cast("long")
-        ),
-    )
-    hot_rows = ranged.filter(F.col("_splits").isNotNull())
-    totals = hot_rows.groupBy(*keys, _RANGE).agg(*[_total(s).alias(s.name) for s in specs])
+    ranged = in_ranges(df, order, rows_per_split)
+    totals = ranged.groupBy(*keys, _RANGE).agg(*[_total(s).alias(s.name) for s in specs])
     before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys,
-        _RANGE,
-        *[
-            (F.sum(s.name) if s.how in ("count", "sum") else F.max(s.name)).over(before).alias(f"_off_{s.name}")
-            for s in specs
-        ],
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        F.col(_RANGE).alias("_of_range"),
+        *[(F.max if s.how == "max" else F.sum)(s.name).over(before).alias(f"_off_{s.name}") for s in specs],
     )
-    out = ranged.drop("_lo", "_hi", "_splits")
-    for s in specs:
-        out = out.withColumn(f"_in_{s.name}", _within(s, keys, order))
-    # At most sum(_splits) offset rows, bounded by n / rows_per_split + MAX_SPLIT_KEYS.
-    out = out.join(F.broadcast(offsets), keys + [_RANGE], "left")
-    for s in specs:
-        out = out.withColumn(s.name, _combine(s, F.col(f"_off_{s.name}"), F.col(f"_in_{s.name}")))
-    return out.drop(_RANGE, *[f"_in_{s.name}" for s in specs], *[f"_off_{s.name}" for s in specs])
+
+    def within(spec: Running) -> Column:
+        last = Window.currentRow if spec.inclusive else -1
+        window = Window.partitionBy(*keys, _RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+        return _total(spec).over(window)
+
+    out = ranged.select("*", *[within(s).alias(f"_in_{s.name}") for s in specs])
+    same = F.col(_RANGE) == F.col("_of_range")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return out.join(offsets, same, "left").select(
+        *df.columns, *[_combine(s, F.col(f"_off_{s.name}"), F.col(f"_in_{s.name}")).alias(s.name) for s in specs])

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardledger.operators.prefix import Running, running
+from cardledger.operators.prefix import Running, in_ranges, running
 
 
 def test_split_scan_equals_window(spark):
@@ -51,3 +51,17 @@ def test_reports_with_forced_splits_equal_unsplit(spark):
     b_split = ledger.balance_updates(adj, bal, rows_per_split=20).collect()
     b_plain = ledger.balance_updates(adj, bal).collect()
     assert sorted(map(tuple, b_split)) == sorted(map(tuple, b_plain))
+
+
+def test_ranges_stay_even_for_a_hot_key_with_bursty_seq(spark):
+    burst = spark.range(20_000).select(F.lit("hot").alias("card_no"), F.col("id").alias("seq"))
+    late = spark.createDataFrame([("hot", 10**12), ("cold", 10**12 + 1)], "card_no string, seq long")
+    sizes = in_ranges(burst.union(late), "seq", rows_per_split=1000).groupBy("card_no", "_range").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1100
+
+
+def test_null_keys_and_no_rows(spark):
+    rows = spark.createDataFrame([(None, i) for i in range(10)] + [("a", 10)], "card_no string, seq long")
+    got = running(rows, "card_no", "seq", [Running("pos", "count")], rows_per_split=3)
+    assert sorted((r.seq, r.pos) for r in got.collect()) == [(i, i + 1) for i in range(10)] + [(10, 1)]
+    assert running(rows.limit(0), "card_no", "seq", [Running("pos", "count")]).count() == 0
