@@ -21,9 +21,8 @@ from cardledger.functions.decimal_text import with_money_text
 
 RECORD_KEY = ["topic", "log_partition", "log_offset"]
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-# Epoch milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999, the timestamp range.
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
+# The epoch milliseconds that a timestamp, a 64-bit count of microseconds, can hold.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 # Follows a record's value while it is parsed.
 _END = "end of value"
@@ -72,6 +71,16 @@ def _first_error(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
+def _written_amount(raw: Column, amount: Column) -> Column:
+    """The digits of a record's amount as its text has them, null if its name is written in escapes.
+
+    The parser turns numbers with exponents into doubles, which round. A nested
+    field may be called amount too, so the number must have the parsed value.
+    """
+    written = F.regexp_extract_all(raw, F.lit(r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.get(F.filter(written, lambda text: text.try_cast("double") == amount), F.lit(0))
+
+
 _JSON_FIELDS = ("cardNo", "id", "amount", "timestamp", "type")
 
 
@@ -106,7 +115,11 @@ def decode(records: DataFrame) -> DataFrame:
     amount_type = F.when(is_amount, F.col("_t")).otherwise(F.col("_t_amount"))
     amount_text = F.when(
         (amount_type == "STRING") | _is_number(amount_type),
-        F.when(is_amount, F.col("_s_root")).otherwise(F.col("_s_amount")),
+        F.when(is_amount & (amount_type != "STRING"), F.regexp_replace(raw, r"\s", ""))
+        .when(is_amount, F.col("_s_root"))
+        .when(amount_type == "DOUBLE",
+              F.coalesce(_written_amount(raw, F.try_variant_get("_f_amount", "$", "double")), F.col("_s_amount")))
+        .otherwise(F.col("_s_amount")),
     )
     df = with_money_text(df.withColumn("_amount_text", amount_text), "_amount_text", "_amount_ok", "_amount")
 
@@ -114,6 +127,7 @@ def decode(records: DataFrame) -> DataFrame:
         return F.col(f"_t_{name}").isNull()
 
     ms = F.col("_ms")
+    in_range = ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS)
     object_checks = [
         (key.isNull(), "null key"),
         (F.col("_v").isNull(), "value is not JSON"),
@@ -121,8 +135,7 @@ def decode(records: DataFrame) -> DataFrame:
         (~(absent("cardNo") | ((F.col("_t_cardNo") == "STRING") & (F.col("_s_cardNo") == key))),
          "cardNo is not the record key"),
         (~(absent("amount") | F.col("_amount_ok")), "amount is not an exact money value"),
-        (~(absent("timestamp") | (F.col("_t_timestamp").isin(*INTEGER_TYPES)
-                                  & (ms >= MIN_EPOCH_MS) & (ms <= MAX_EPOCH_MS))),
+        (~(absent("timestamp") | (F.col("_t_timestamp").isin(*INTEGER_TYPES) & in_range)),
          "timestamp is not an integer in range"),
     ]
     df = df.withColumn("_obj_error", _first_error(object_checks))
@@ -168,7 +181,7 @@ def decode(records: DataFrame) -> DataFrame:
         key.alias("card_no"),
         F.when(is_purchase & ~absent("id"), F.col("_s_id")).alias("id"),
         F.col("_amount").alias("amount"),
-        F.when(json_record & ~absent("timestamp"), F.timestamp_millis(ms)).alias("ts"),
+        F.when(json_record & in_range, F.timestamp_millis(ms)).alias("ts"),
         F.when(is_adjustment & ~absent("type"), F.col("_s_type")).alias("type"),
         status.alias("status"),
     )
