@@ -109,8 +109,9 @@ def run_authorization(spark: SparkSession, input_dir: str, output_dir: str) -> d
     """
     out = output_dir.rstrip("/")
     decisions_path = f"{out}/decisions"
-    authorize_sequential(spark, input_dir).write.mode("overwrite").partitionBy("status").parquet(decisions_path)
-    decisions = spark.read.parquet(decisions_path)
+    decided = authorize_sequential(spark, input_dir)
+    decided.write.mode("overwrite").partitionBy("status").parquet(decisions_path)
+    decisions = spark.read.schema(decided.schema).parquet(decisions_path)
     paths = {
         "decisions": decisions_path,
         "accepted": f"{out}/accepted",
@@ -127,8 +128,9 @@ def run_snapshot_authorization(spark: SparkSession, input_dir: str, output_dir:
     """Batch job: split purchases judged against fixed balances into two outputs."""
     out = output_dir.rstrip("/")
     path = f"{out}/decisions"
-    authorize_purchases_snapshot(spark, input_dir).write.mode("overwrite").partitionBy("status").parquet(path)
-    decisions = spark.read.parquet(path)
+    decided = authorize_purchases_snapshot(spark, input_dir)
+    decided.write.mode("overwrite").partitionBy("status").parquet(path)
+    decisions = spark.read.schema(decided.schema).parquet(path)
     paths = {"accepted": f"{out}/accepted", "rejected": f"{out}/rejected"}
     accepted_view(decisions).write.mode("overwrite").parquet(paths["accepted"])
     rejected_view(decisions).write.mode("overwrite").parquet(paths["rejected"])

@@ -22,7 +22,7 @@ from cardledger.operators import changelog, fold
 from cardledger.operators.dedupe import first_by, first_delivery
 from cardledger.operators.prefix import DEFAULT_ROWS_PER_SPLIT, Running, running
 from cardledger.session import checkpoint_root, scratch_dir
-from cardledger.sources.tables import Ledger
+from cardledger.sources.tables import Ledger, read_output
 
 LEDGER_COLUMNS = ["seq", "card_no", "kind", "id", "amount", "reason", "balance_after", "limit_after"]
 
@@ -210,7 +210,8 @@ def resume_replay(spark: SparkSession, state: DataFrame, events: DataFrame) -> D
 
 
 def median_seq(df: DataFrame) -> int:
-    return int(df.select(F.percentile_approx("seq", 0.5, 10000)).first()[0])
+    """The middle of the log's seq, 0 for an empty log."""
+    return int(df.select(F.percentile_approx("seq", 0.5, 10000)).first()[0] or 0)
 
 
 def resume_ledger_replay(spark: SparkSession, base_dir: str, cut: int | None = None) -> DataFrame:
@@ -256,13 +257,10 @@ def run_post_accepted_purchases(spark: SparkSession, input_dir: str, output_dir:
     """
     checkpoint_root(spark)
     path = f"{output_dir.rstrip('/')}/adjustments"
-    try:
-        posted = spark.read.schema(ADJUSTMENT_ROW_SCHEMA).parquet(path).select("source_id")
-    except Exception:
-        posted = spark.createDataFrame([], "source_id string")
+    posted = read_output(spark, path, ADJUSTMENT_ROW_SCHEMA).select("source_id")
     fresh = post_accepted_purchases(spark, input_dir).join(posted, "source_id", "left_anti").checkpoint()
     (
-        fresh.repartition("card_no")
+        fresh.repartitionByRange("card_no", "seq")
         .sortWithinPartitions("card_no", "seq")
         .write.mode("append")
         .parquet(path)

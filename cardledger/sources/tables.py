@@ -8,7 +8,9 @@ changing a column's type.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardledger import schemas
 
@@ -22,6 +24,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def read_output(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """What a job has written to ``path`` so far; no rows if that is nothing.
+
+    Only a missing path counts as nothing written. Any other failure, such as
+    denied access, is raised, or a job would repeat what it has done before.
+    """
+    nothing = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(nothing.schema).parquet(path).select(*nothing.columns)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nothing
+
+
 class Ledger:
     """The ledger tables of one folder, read lazily with declared schemas."""
 

@@ -20,6 +20,7 @@ from cardledger.functions.ids import DEFAULT_SEED, uuid_text
 from cardledger.operators import fold, rules
 from cardledger.plans import intake
 from cardledger.sources import topics
+from cardledger.sources.tables import read_output
 from cardledger.streaming.processors import OUTPUT_SCHEMA, CardFoldProcessor
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -222,10 +223,7 @@ COUNTS_SCHEMA = "stage string, reason string, records bigint, amount decimal(18,
 
 def _latest_counts(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
     """The counts table as written by the last batch before ``before_batch``."""
-    try:
-        versions = spark.read.schema(COUNTS_SCHEMA).parquet(path).filter(F.col("batch_id") < before_batch)
-    except Exception:
-        return spark.createDataFrame([], "stage string, reason string, records bigint, amount decimal(18,2)")
+    versions = read_output(spark, path, COUNTS_SCHEMA).filter(F.col("batch_id") < before_batch)
     last = versions.agg(F.max("batch_id")).scalar()
     return versions.filter(F.col("batch_id") == last).drop("batch_id")
 
@@ -266,6 +264,7 @@ def stream_card_table(limits: DataFrame, balances: DataFrame, output: str, check
     in.  Updated rows are appended per batch; :func:`read_card_table` reads
     the newest row per card, so the table is readable while the stream runs.
     """
+    use_rocksdb_state(limits.sparkSession)
     entries = limits.select(
         "card_no", "seq", F.lit("limit").alias("log"), F.col("credit_limit").alias("value")
     ).unionByName(balances.select("card_no", "seq", F.lit("balance").alias("log"), F.col("balance").alias("value")))
@@ -295,6 +294,7 @@ def read_card_table(spark: SparkSession, path: str) -> DataFrame:
 
 def accepted_adjustments(decisions: DataFrame) -> DataFrame:
     """Accepted decisions as PURCHASE adjustments, each purchase id once (ids kept in state)."""
+    use_rocksdb_state(decisions.sparkSession)
     return (
         decisions.filter(F.col("status") == S.ACCEPTED)
         .dropDuplicates(["id"])
@@ -337,30 +337,13 @@ def stream_purchase_history(decisions: DataFrame, output: str, checkpoint: str)
 
 
 def stream_dedupe_redeliveries(purchases: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Each purchase id passes once, as its lowest-seq delivery; seen ids live in checkpointed state.
-
-    A streaming aggregation keyed by id keeps the first delivery (lowest
-    seq) in the state store, so two deliveries in one micro-batch resolve
-    the same way as across batches.  Update mode re-emits an id when a
-    redelivery touches it, with the same first delivery; each batch is
-    written under its batch id and :func:`read_first_deliveries` keeps one
-    row per id.
-    """
-    first = purchases.groupBy("id").agg(
-        F.min_by(F.struct("card_no", "amount", "ts"), F.col("seq")).alias("_row"), F.min("seq").alias("seq")
-    ).select("id", "_row.card_no", "_row.amount", "_row.ts", "seq")
-    return _available_now(
-        first.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, output, bid)),
-        checkpoint,
-    ).start()
+    """Each purchase id is written once; seen ids live in checkpointed state and are never forgotten.
 
-
-def read_first_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per purchase id from the deduplicated stream's output."""
-    rows = spark.read.parquet(path)
-    return rows.groupBy("id").agg(
-        F.min_by(F.struct("card_no", "amount", "ts"), F.col("seq")).alias("_row")
-    ).select("id", "_row.card_no", "_row.amount", "_row.ts")
+    Redeliveries carry the same card, amount and time, so any of them may pass.
+    """
+    use_rocksdb_state(purchases.sparkSession)
+    first = purchases.dropDuplicates(["id"]).select("id", "card_no", "amount", "ts")
+    return _available_now(first.writeStream.foreachBatch(lambda df, bid: write_batch(df, output, bid)), checkpoint).start()
 
 
 # ------------------------------------------------------------------ intake
@@ -369,6 +352,7 @@ def stream_ingest_purchase_requests(
     requests: DataFrame, output: str, checkpoint: str, seed: str = DEFAULT_SEED
 ) -> StreamingQuery:
     """Validate requests as they arrive; each request id recorded once, refusals quarantined."""
+    use_rocksdb_state(requests.sparkSession)
     first = requests.dropDuplicates(["request_id"])
     checked = intake.validated_requests(first)
 
@@ -399,14 +383,12 @@ def stream_issue_cards(applications: DataFrame, taken: DataFrame, output: str, c
     under its own batch id, so a replayed batch redraws the same numbers.
     """
     spark = applications.sparkSession
+    use_rocksdb_state(spark)
     checked = intake.validated_applications(applications.dropDuplicates(["application_id"]))
 
     def sink(df: DataFrame, bid: int) -> None:
         valid = df.filter("valid")
-        try:
-            earlier = spark.read.schema(ISSUED_SCHEMA).parquet(f"{output}/cards").filter(F.col("batch_id") < bid)
-        except Exception:
-            earlier = spark.createDataFrame([], ISSUED_SCHEMA)
+        earlier = read_output(spark, f"{output}/cards", ISSUED_SCHEMA).filter(F.col("batch_id") < bid)
         numbers = intake.draw_card_numbers(valid, taken.unionByName(earlier.select("card_no")), seed)
         cards = valid.join(numbers, "application_id").select(
             "application_id", "card_no", "credit_limit", F.lit(0).cast(S.MONEY).alias("balance")
@@ -426,6 +408,7 @@ def stream_decode_topics(records: DataFrame, output: str, checkpoint: str) -> St
     A record captured twice lands once (its key is kept in state); a bad
     record goes to the quarantine and never stops the stream.
     """
+    use_rocksdb_state(records.sparkSession)
     decoded = topics.decode(records.dropDuplicates(topics.RECORD_KEY))
 
     def sink(df: DataFrame, bid: int) -> None:
