@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.shared import Workspace, ascii_lower
+from cardledger.llm.shared import Workspace, ascii_lower, numbered
 
 SALTS = 16
 
@@ -19,11 +19,8 @@ SALTS = 16
 def _normalised(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = ascii_lower(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     return (
-        docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-        .select(
-            "doc_id", "text", F.unhex(F.sha2("text", 256)).alias("digest"),
-            F.monotonically_increasing_id().alias("row"),
-        )
+        numbered(docs, F.col(id_col).alias("doc_id"), text.alias("text"))
+        .select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("digest"), "row")
     )
 
 
@@ -33,9 +30,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Of equal texts the row with the largest id stays; of rows that repeat id
     and text, the last one. Null text counts as empty, a null id as smaller
-    than any other. ``row`` is the row's ``monotonically_increasing_id`` in
-    ``docs``, which is read twice and should be a table in storage. An empty
-    table gives no rows.
+    than any other. ``row`` is the row's number in ``docs`` by
+    :func:`~cardledger.llm.shared.numbered`. ``docs`` is read several times and
+    should be a table in storage. An empty table gives no rows.
     """
     work = Workspace(docs.sparkSession, "exact-dedup")
     rows = _normalised(docs, id_col, text_col)

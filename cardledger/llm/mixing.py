@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.shared import Workspace
+from cardledger.llm.shared import Workspace, numbered
 
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
@@ -81,10 +81,10 @@ def targets(sizes: DataFrame, weights: Sequence[int], most: int) -> DataFrame:
 
 
 def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    return docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+    return numbered(
+        docs, F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64(id_col), F.lit(PARTS)).alias("part"), F.monotonically_increasing_id().alias("row"),
+        F.pmod(F.xxhash64(id_col), F.lit(PARTS)).alias("part"),
     )
 
 
@@ -125,8 +125,8 @@ def mixture(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = MAX_R
 
     ``weights`` repeat over the sources in code point order, null last. A null
     text has no words. Documents without words are not in the mix, and without
-    any words there is no mix. ``row`` is the ``monotonically_increasing_id``
-    of the row in ``docs``. The same table and seed give the same mix.
+    any words there is no mix. ``row`` is the row's number in
+    ``docs`` by :func:`~cardledger.llm.shared.numbered`. The same table and seed give the same mix.
     """
     work = Workspace(docs.sparkSession, "mixing")
     sized = work.store(_sized(docs, id_col, text_col, source_col), "sizes")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cardledger.llm.batches import binary_rows, slices
 from cardledger.llm.components import components
 from cardledger.llm.fingerprints import Fingerprints
-from cardledger.llm.shared import Workspace, likely_among
+from cardledger.llm.shared import Workspace, likely_among, numbered
 
 WORDS = 5
 PERCENT = 75
@@ -193,12 +193,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     Words are divided by ASCII white space, and A-Z count as a-z. Documents are
     linked if the intersection of their sets has at least ``percent`` per cent
     of their union. ``component_id`` is the smallest id that links lead to,
-    ``component`` its smallest row; ``row`` is the ``monotonically_increasing_id``
-    in ``docs``, which is read several times and should be a table in storage.
+    ``component`` its smallest row; ``row`` is the row's number in
+    ``docs`` by :func:`~cardledger.llm.shared.numbered`. ``docs`` is read several
+    times and should be a table in storage.
     A text without words has no n-grams and no links.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("string").alias("text"))
+    rows = numbered(docs, F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     texts = rows.select("row", "text")
     summary = work.store(texts.mapInArrow(_summary(words), "row long, size int, one long, other long, hits array<long>"), "summary")
     # One counter per slot reaches the driver, whatever the input.

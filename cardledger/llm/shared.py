@@ -5,7 +5,8 @@ from __future__ import annotations
 import atexit
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.session import scratch_dir
@@ -66,6 +67,40 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _files(docs: DataFrame) -> DataFrame:
+    """Per file that ``docs`` reads its path, its rows and how many of them were read."""
+    at = docs.metadataColumn("_metadata")
+    return docs.select(at["file_path"].alias("file"), at["row_index"].alias("place")).groupBy("file").agg(
+        (F.max("place") + 1).alias("size"), F.count(F.lit(1)).alias("n"))
+
+
+def in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` itself if it is a table of Parquet files, each read once; otherwise a stored copy."""
+    if docs._jdf.queryExecution().analyzed().children().isEmpty():
+        try:
+            if _files(docs).filter("n != size").isEmpty():
+                return docs
+        except AnalysisException:
+            pass  # Other sources do not number their rows.
+    return Workspace(docs.sparkSession, "documents").store(docs, "copy")
+
+
+def numbered(docs: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns and ``row``, the row's place in the table with its files in the order of their paths.
+
+    Every read gives a row the same number, however Spark splits the files,
+    and so does every call for the same result of :func:`in_files`.
+    """
+    docs = in_files(docs)
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file: few enough for one task to sum and for all to read.
+    firsts = Workspace(docs.sparkSession, "rows").store(
+        _files(docs).select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first")), "files")
+    at = docs.metadataColumn("_metadata")
+    placed = docs.select(*columns, at["file_path"].alias("file"), at["row_index"].alias("place"))
+    return placed.join(F.broadcast(firsts), "file").withColumn("row", F.col("first") + F.col("place")).drop("file", "first", "place")
+
+
 #: 64-bit words of the bit table in :func:`likely_among`: 1 MB in all, whatever the input.
 BIT_WORDS = 1 << 17
 

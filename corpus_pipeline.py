@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm import exact_dedup, mixing, near_duplicates, packing, quality
-from cardledger.llm.shared import Workspace, table
+from cardledger.llm.shared import Workspace, in_files, numbered, table
 
 
 def _by_row(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The documents with the given row numbers, each as often as ``rows`` has it."""
-    whole = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    return whole.join(rows, "row").select("doc.*")
+    return numbered(docs, F.struct("*").alias("doc")).join(rows, "row").select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,11 +29,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts keep the document with the largest id."""
+    docs = in_files(docs)
     return _by_row(docs, exact_dedup.exact_duplicates(docs).filter("kept").select("row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep the first document."""
+    docs = in_files(docs)
     return _by_row(docs, near_duplicates.near_duplicates(docs).filter("row = component").select("row"))
 
 
@@ -44,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents stay whole: one is given as often as the mix takes its words, and
     a part of a time is rounded by the hash of its id, so that sources keep their weights.
     """
+    docs = in_files(docs)
     taken = mixing.taken_words(docs).filter("taken > 0")
     chance = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << 20)) / F.lit(1 << 20)
     times = F.floor(F.col("taken") / F.col("size") + chance).cast("int")

@@ -6,10 +6,12 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cardledger.llm.exact_dedup import exact_duplicates
 from cardledger.llm.near_duplicates import near_duplicates
 from cardledger.llm.repeated_passages import without_repeats
+from cardledger.llm.shared import numbered
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 ODD = [None, "", " \t", "One two", "ONE two", "É", "é", "x" * 900, "y" * 200, "y" * 200, "z" * 201]
@@ -48,6 +50,31 @@ def test_of_rows_that_repeat_id_and_text_one_is_kept(stored):
     assert sorted((r["keep_id"] or 0, r["group_size"], r["kept"]) for r in got) == [(0, 1, True), (1, 3, False), (1, 3, False), (1, 3, True)]
 
 
+def test_no_copy_is_lost_when_files_are_split_anew_between_reads(spark, stored):
+    rows = documents(4)
+    docs = stored(rows)
+    split = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
+    found = exact_duplicates(docs)
+    try:
+        for name, value in split.items():
+            spark.conf.set(name, value)
+        got = found.collect()
+        again = {r["row"]: r["doc_id"] for r in numbered(docs, F.col("doc_id")).collect()}
+    finally:
+        for name in split:
+            spark.conf.unset(name)
+    assert sum(r["kept"] for r in got) == len({(text or "").translate(LOWER) for _, text, _ in rows})
+    assert {r["row"]: r["doc_id"] for r in got} == again and len(again) == len(rows)
+
+
+def test_rows_of_any_source_have_their_own_numbers(spark, stored):
+    docs = stored(documents(5, 20))
+    path = docs.inputFiles()[0]
+    for source in (docs.filter("doc_id > 9"), docs.union(docs), spark.range(9).withColumnRenamed("id", "doc_id"), spark.read.parquet(path, path)):
+        rows = [r["row"] for r in numbered(source, F.col("doc_id")).collect()]
+        assert sorted(rows) == list(range(source.count()))
+
+
 def components_by_loop(texts, n=5):
     sets = {}
     for doc_id, text in texts.items():
