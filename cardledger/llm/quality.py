@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.batches import slices
@@ -45,7 +45,7 @@ PLAIN = 0.25
 COMMON = "the of and to in is that it for on was der die und ist das von zu den le la les de et en un que el los y con del"
 COMMON_BOUNDS = (0.01, 0.08)
 MEASURES = ("words", *BOUNDS, "common")
-#: Texts with fewer words give too little to judge by, and stay.
+#: In texts with fewer words, a lack of common words says nothing. Those that are there still count.
 LEAST_WORDS = 12
 
 
@@ -91,27 +91,31 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.mapInArrow(measure, f"row {rows.schema['row'].dataType.simpleString()}, measures struct<{kinds}>")
 
 
+def _short(measured: str) -> Column:
+    return F.col(f"{measured}.words") < LEAST_WORDS
+
+
 def votes(measured: str):
     against = [F.when(F.col(f"{measured}.{name}") >= bound, -1).otherwise(0) for name, bound in BOUNDS.items()]
     sign = F.greatest(*(F.col(f"{measured}.{name}") / bound for name, bound in BOUNDS.items()))
     common, (low, high) = F.col(f"{measured}.common"), COMMON_BOUNDS
     # Common words speak for a text only as long as no sign of junk does against it: junk may be made of prose.
     return F.array(*against, F.when(sign < PLAIN, 1).otherwise(0),
-                   F.when((common >= high) & (sign < 1), 1).when(common <= low, -1).otherwise(0))
+                   F.when((common >= high) & (sign < 1), 1).when((common <= low) & ~_short(measured), -1).otherwise(0))
 
 
 def _hashed(df: DataFrame, measured: str) -> DataFrame:
     """Adds the features: a hashed word for each measure's grade."""
-    grades = F.array(*(
-        F.concat(F.lit(f"{name}:"), F.least(F.floor(F.sqrt(f"{measured}.{name}") * GRADES), F.lit(2 * GRADES)).cast("string"))
-        for name in MEASURES[1:]))
+    grades = {name: F.least(F.floor(F.sqrt(f"{measured}.{name}") * GRADES), F.lit(2 * GRADES)).cast("string") for name in MEASURES[1:]}
+    grades["common"] = F.when(_short(measured) & (F.col(f"{measured}.common") <= COMMON_BOUNDS[0]), "short").otherwise(grades["common"])
+    grades = F.array(*(F.concat(F.lit(f"{name}:"), grade) for name, grade in grades.items()))
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_grades", outputCol="_features").transform(
         df.withColumn("_grades", grades))
 
 
 def fit(measured: DataFrame, training_docs: int = TRAINING_DOCS) -> LogisticRegressionModel | None:
-    """The classifier for rows of ``doc_id, measures``; None if no text is long enough."""
-    voted = measured.filter(f"measures.words >= {LEAST_WORDS}").withColumn("votes", votes("measures"))
+    """The classifier for rows of ``doc_id, measures``; None if no text has words."""
+    voted = measured.filter("measures.words > 0").withColumn("votes", votes("measures"))
     # A row per combination of votes: at most 3 to the power of the labellers.
     chances = posteriors({tuple(r["votes"]): r["count"] for r in voted.groupBy("votes").count().collect()})
     if not chances:
@@ -126,12 +130,12 @@ def fit(measured: DataFrame, training_docs: int = TRAINING_DOCS) -> LogisticRegr
 
 
 def _score(df: DataFrame, model: LogisticRegressionModel | None, measured: str) -> DataFrame:
-    """Adds ``quality``, the chance that a text is good; 1 for texts too short to judge."""
+    """Adds ``quality``, the chance that a text is good; 1 for texts without words."""
     if model is None:
         return df.withColumn("quality", F.lit(1.0))
     model = model.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
     scored = model.transform(_hashed(df, measured))
-    good = F.when(F.col(f"{measured}.words") < LEAST_WORDS, 1.0).otherwise(vector_to_array("_chances")[1])
+    good = F.when(F.col(f"{measured}.words") == 0, 1.0).otherwise(vector_to_array("_chances")[1])
     return scored.withColumn("quality", good).drop("_grades", "_features", "_chances")
 
 
@@ -139,8 +143,8 @@ def quality(docs: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "
     """One row per document: ``doc_id, row, measures, votes, quality, kept``.
 
     ``quality`` is the chance that the text is good; ``kept`` holds from one
-    half on. Null and empty texts and others of fewer than ``LEAST_WORDS``
-    words are kept: there is nothing to hold against them. ``row`` is the
+    half on. Null and empty texts and others without words are kept: there is
+    nothing to hold against them. ``row`` is the
     row's ``monotonically_increasing_id`` in ``docs``. Repeated rows get the
     same verdict; an empty table gives no rows.
     """

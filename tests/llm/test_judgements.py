@@ -57,6 +57,17 @@ def test_quality_tells_prose_from_junk(stored):
     assert {r["doc_id"] for r in quality.good(stored(rows)).collect()} == {d for d, kept in got.items() if kept}
 
 
+def test_short_junk_goes_and_short_prose_stays(stored):
+    prose = "the river and the old stone bridge lay in the evening light, and we walked over it of an evening"
+    # Made-up junk.
+    junk = ["stone*** river$$$ and&&& light###", "Bridge | walked | evening. |", "%%% light***"]
+    short = ["Light over the bridge.", "Evening,", "We walked over stone bridges."]
+    rows = [(i, prose.replace(" ", "%%% ") if i % 5 == 0 else prose, None) for i in range(200)]
+    rows += [(1000 + i, text, None) for i, text in enumerate(junk)] + [(2000 + i, text, None) for i, text in enumerate(short)]
+    got = {r["doc_id"]: r["kept"] for r in quality.quality(stored(rows)).collect()}
+    assert [got[1000 + i] for i in range(3)] == [False] * 3 and [got[2000 + i] for i in range(3)] == [True] * 3
+
+
 def test_mix_meets_capped_targets_and_repeats_itself(stored):
     rng = random.Random(2)
     sizes = {"a": 9000, "b": 40, "c": 3000, None: 2000, "empty": 0}
