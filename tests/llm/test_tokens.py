@@ -83,6 +83,19 @@ def test_token_files_are_counted_across_blocks(spark):
     assert [r["start"] for r in got] == np.cumsum([0, *counts]).tolist()
 
 
+def test_token_files_may_be_larger_than_a_spark_row(spark, tmp_path):
+    # Made-up ids: zeros, which take no disk, and three ends.
+    places = [5, 700_000_000, 1_100_000_000]
+    with open(tmp_path / "a b%20.bin", "wb") as file:
+        for place in places:
+            file.seek(2 * place)
+            file.write(b"\x09\x00")
+        file.truncate(2 * places[-1] + 9)
+    got = count_tokens(spark, str(tmp_path), 9).orderBy("start").collect()
+    assert [(r["document"], r["start"], r["tokens"], r["closed"]) for r in got] == [
+        (0, 0, 6, True), (1, 6, 699_999_995, True), (2, 700_000_001, 400_000_000, True), (3, 1_100_000_001, 3, False)]
+
+
 def test_empty_tables_pack_to_nothing(stored):
     assert packing.pack(stored([]), packing.default_tokenizer()).count() == 0
     assert matrices.packed_matrices(stored([]), packing.default_tokenizer()).count() == 0
