@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 _RANDOM = np.random.default_rng(20)
@@ -9,19 +11,33 @@ _BYTE = _RANDOM.integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = int(_RANDOM.integers(0, 1 << 62)) * 8 + 5
 
 
+#: Powers kept for the whole process; longer data makes its own.
+KEPT = 1 << 22
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers, out=powers)
+
+
+@cache
+def _kept(base: int) -> np.ndarray:
+    return _powers(base, KEPT + 1)
+
+
+def _some_powers(base: int, n: int) -> np.ndarray:
+    return _kept(base)[:n] if n <= KEPT + 1 else _powers(base, n)
+
+
 class Fingerprints:
     """Fingerprints of any stretch of some bytes, from one running sum over them."""
 
     def __init__(self, data: np.ndarray):
         n = len(data) + 1
-        self.power = np.full(n, _BASE, dtype=np.uint64)
-        self.power[0] = 1
-        np.multiply.accumulate(self.power, out=self.power)
         self.sums = np.zeros(n, dtype=np.uint64)
-        np.cumsum(_BYTE[data] * self.power[:-1], out=self.sums[1:])
-        self.inverse = np.full(n, pow(_BASE, -1, 1 << 64), dtype=np.uint64)
-        self.inverse[0] = 1
-        np.multiply.accumulate(self.inverse, out=self.inverse)
+        np.cumsum(_BYTE[data] * _some_powers(_BASE, n)[:-1], out=self.sums[1:])
+        self.inverse = _some_powers(pow(_BASE, -1, 1 << 64), n)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         value = (self.sums[end] - self.sums[start]) * self.inverse[start]
