@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, exact_dedup, matrices, mixing, near_duplicates as near, neighbours, packing, private_data as private, quality, repeated_passages as passages
+from cardledger.llm import decontamination, exact_dedup, matrices, mixing, near_duplicates as near, neighbours, packing, phrases, private_data as private, quality, repeated_passages as passages
 from cardledger.llm.shared import table
 
 
@@ -73,3 +73,8 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = decontamination.contamination(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.phrases(table(spark, sf_dir, "documents"))
