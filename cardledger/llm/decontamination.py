@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 import re
-import string
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm.batches import slices
 from cardledger.llm.shared import Workspace, in_files, likely_among, numbered
-from cardledger.llm.words import ALPHANUMERIC, Words, chained
+from cardledger.llm.words import ALPHANUMERIC, Words, chained, words_of
 
 #: Words in a row that a text may not share with an item.
 LENGTH = 10
@@ -40,14 +39,6 @@ PIECE_WORDS = 10_000
 #: The table of neighbouring words has ``2 ** TABLE_BITS`` bits, 8 MB in all.
 TABLE_BITS = 26
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").translate(_LOWER))
-
-
 class SuffixAutomaton:
     """All sequences of words in some items, with the windows that count as hits.
 

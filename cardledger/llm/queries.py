@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, exact_dedup, matrices, mixing, near_duplicates as near, neighbours, packing, phrases, private_data as private, quality, repeated_passages as passages
-from cardledger.llm.shared import table
+from cardledger.llm import decontamination, exact_dedup, lexical_search, matrices, mixing, near_duplicates as near, neighbours, packing, phrases, private_data as private, quality, repeated_passages as passages
+from cardledger.llm.shared import Workspace, table
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,3 +78,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.phrases(table(spark, sf_dir, "documents"))
+
+
+def related_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each test item, by the weight of their common words."""
+    index = Workspace(spark, "search-index").store(lexical_search.index(table(spark, sf_dir, "documents")), "index")
+    return lexical_search.search(index, table(spark, sf_dir, "benchmark"))

@@ -6,6 +6,7 @@ character is ever cut.
 
 from __future__ import annotations
 
+import re
 import string
 
 import numpy as np
@@ -36,6 +37,15 @@ ALPHANUMERIC = bytes_in(string.ascii_letters + string.digits)
 ALPHANUMERIC[128:] = True
 
 
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+
+def words_of(text: str | None) -> list[str]:
+    """The alphanumeric words of one text, A-Z as a-z."""
+    return _WORD.findall((text or "").translate(_LOWER))
+
+
 class Words:
     """Words of texts: ``data[begin[i]:end[i]]``; text ``t`` has those from ``bounds[t]`` to before ``bounds[t + 1]``.
 
