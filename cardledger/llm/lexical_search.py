@@ -30,7 +30,7 @@ TOP = 10
 #: Postings in a block.
 BLOCK = 128
 #: Bytes of text in a shard; a longer text is a shard by itself.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 #: Words of the queries that a shard is asked for at once.
 QUERY_WORDS = 100_000
 
