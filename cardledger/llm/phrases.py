@@ -31,8 +31,11 @@ TOP = 2000
 DIVIDERS = bytes_in(".,;:!?\n\x0b\x0c\r")
 INSIDE = ~(DIVIDERS | bytes_in(" \t"))
 
-#: Bytes of text summed up at a time.
-RUN_BYTES = 16_000_000
+#: Bytes of text summed up at a time. Counting by name takes more memory for each word, and so takes fewer at once.
+RUN_BYTES = 8_000_000
+NAMED_BYTES = 3_000_000
+#: Partial summaries that a task merges at a time; each has up to about 500 kB.
+SUMMARY_ROWS = 64
 #: Sequences that share a summary; its counters then take about 100 MB.
 PARTITION_MASS = 64_000_000
 LEAST_PARTITIONS = 64
@@ -188,7 +191,7 @@ def _counts(most: int, partitions: int, size: int, table):
     """Counts the surviving sequences of each slice by their words, and all words of each language."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=RUN_BYTES):
+        for batch in slices(batches, size=NAMED_BYTES):
             found = Sequences(batch, most)
             words, langs = found.words.strings(), []
             phrases = []
@@ -224,7 +227,7 @@ def frequent_sequences(docs: DataFrame, least: int = LEAST, most: int = MOST_WOR
     partitions = max(LEAST_PARTITIONS, sequences // PARTITION_MASS)
     parts = rows.mapInArrow(_summaries(most, partitions), "part int, mass long, keys binary, counts binary")
     parts = parts.repartition("part").sortWithinPartitions("part", F.col("keys").isNotNull())
-    survivors = work.store(parts.mapInArrow(_survivors(least), "part int, n long, keys binary"), "survivors")
+    survivors = work.store(parts.mapInArrow(_survivors(least), "part int, n long, keys binary"), "survivors", SUMMARY_ROWS)
 
     # Sixteen bits for each survivor on average, within the table's limit.
     wanted = 2 * (survivors.agg(F.sum("n")).first()[0] or 0) // partitions

@@ -14,6 +14,8 @@ from cardledger.session import scratch_dir
 
 #: Removes a query's shuffle files when it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Rows that Python functions get at a time.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class Workspace:
@@ -29,15 +31,21 @@ class Workspace:
         self.folder = scratch_dir(spark, name)
         atexit.register(self._close)
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write the rows and read them back. What was shuffled for them is not needed any more and is removed."""
+    def store(self, df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
+        """Write the rows and read them back. What was shuffled for them is not needed any more and is removed.
+
+        ``batch_rows`` is for Python functions over large rows: how many they get at a time.
+        """
         path = f"{self.folder}/{name}"
-        before = self.spark.conf.get(SHUFFLE_CLEANUP)
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        wanted = {SHUFFLE_CLEANUP: "true", BATCH_ROWS: batch_rows or self.spark.conf.get(BATCH_ROWS)}
+        before = {option: self.spark.conf.get(option) for option in wanted}
         try:
+            for option, value in wanted.items():
+                self.spark.conf.set(option, value)
             df.write.parquet(path)
         finally:
-            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+            for option, value in before.items():
+                self.spark.conf.set(option, value)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
