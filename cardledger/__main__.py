@@ -15,7 +15,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from cardledger.plans import authorization, history, intake, ledger, topics
+from cardledger.plans import authorization, history, intake, ledger, publishing, requests, statements, topics
 
 JOBS = {
     "authorize": authorization.run_authorization,
@@ -25,6 +25,10 @@ JOBS = {
     "post-adjustments": ledger.run_post_accepted_purchases,
     "issue-cards": intake.run_issue_cards,
     "ingest-requests": intake.run_ingest_purchase_requests,
+    "process-requests": requests.run_process_purchase_requests,
+    "card-statements": statements.run_card_statement,
+    "publish-topics": publishing.run_publish_ledger_topics,
+    "restore-cards": publishing.run_restore_card_store,
     "validate-applications": intake.run_validate_applications,
     "land-topics": topics.run_land_topic_records,
     "export-log": topics.run_export_event_log,

@@ -141,11 +141,11 @@ def lookup_miss_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_build_purchase_history(spark: SparkSession, input_dir: str, output_dir: str) -> str:
-    """Batch job: write the flat history clustered by card; a rerun replaces it."""
+    """Batch job: write the flat history in order of card and position, a busy card in several files; a rerun replaces it."""
     path = f"{output_dir.rstrip('/')}/purchase_history"
     (
         build_purchase_history(spark, input_dir)
-        .repartition("card_no")
+        .repartitionByRange("card_no", "position")
         .sortWithinPartitions("card_no", "position")
         .write.mode("overwrite")
         .parquet(path)

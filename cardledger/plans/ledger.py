@@ -181,8 +181,9 @@ def run_replay_ledger(spark: SparkSession, input_dir: str, output_dir: str) -> d
         "adjustments": f"{out}/adjustments",
         "balances": f"{out}/balances",
     }
-    replay_ledger(spark, input_dir).write.mode("overwrite").partitionBy("kind").parquet(paths["ledger"])
-    rows = spark.read.parquet(paths["ledger"])
+    replayed = replay_ledger(spark, input_dir)
+    replayed.write.mode("overwrite").partitionBy("kind").parquet(paths["ledger"])
+    rows = spark.read.schema(replayed.schema).parquet(paths["ledger"])
     purchases = rows.filter(F.col("kind") == "purchase")
     purchases.select(
         "seq", "card_no", "id", "amount", "reason",

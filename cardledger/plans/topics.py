@@ -82,7 +82,7 @@ def run_land_topic_records(spark: SparkSession, input_dir: str, output_dir: str)
     )
     path = f"{out}/landed"
     decoded.write.mode("overwrite").partitionBy("landed_as").parquet(path)
-    landed = spark.read.parquet(path)
+    landed = spark.read.schema(decoded.schema).parquet(path)
     paths = {
         "purchases": f"{out}/purchases",
         "adjustments": f"{out}/adjustments",
@@ -124,11 +124,11 @@ def export_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_export_event_log(spark: SparkSession, input_dir: str, output_dir: str) -> str:
-    """Batch job: write key, value and type header as a log dataset clustered by key."""
+    """Batch job: write key, value and type header as a log dataset clustered by key, a busy one in several files."""
     path = f"{output_dir.rstrip('/')}/purchases"
     (
         export_event_log(spark, input_dir)
-        .repartition("record_key")
+        .repartitionByRange("record_key", "seq")
         .sortWithinPartitions("record_key", "seq")
         .write.mode("overwrite")
         .parquet(path)
@@ -139,13 +139,13 @@ def run_export_event_log(spark: SparkSession, input_dir: str, output_dir: str) -
 def append_event_log(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one batch to a keyed log dataset, idempotently per ``batch_id``.
 
-    Files are clustered by ``card_no`` and sorted by ``seq`` within a card;
+    Files hold ranges of ``card_no`` and ``seq`` in order, so a busy card has several;
     the only directory level is the batch.  Writing a batch id again
     replaces that batch's partition (dynamic overwrite) instead of adding.
     """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .repartition("card_no")
+        .repartitionByRange("card_no", "seq")
         .sortWithinPartitions("card_no", "seq")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

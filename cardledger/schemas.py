@@ -117,6 +117,11 @@ CARD_QUERIES = _struct(
     ("asked_at", T.TimestampType()),
 )
 
+APPEND_TIMES = _struct(
+    ("seq", T.LongType()),
+    ("appended_at", T.TimestampType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "card_applications": CARD_APPLICATIONS,
     "purchase_requests": PURCHASE_REQUESTS,
@@ -127,4 +132,5 @@ TABLES: dict[str, T.StructType] = {
     "adjustment_log": ADJUSTMENT_LOG,
     "topic_records": TOPIC_RECORDS,
     "card_queries": CARD_QUERIES,
+    "append_times": APPEND_TIMES,
 }

@@ -84,3 +84,7 @@ class Ledger:
     @property
     def card_queries(self) -> DataFrame:
         return self.table("card_queries")
+
+    @property
+    def append_times(self) -> DataFrame:
+        return self.table("append_times")

@@ -1,6 +1,8 @@
 """The queries under test, by name."""
 
-from cardledger.plans import authorization, cards, history, intake, ledger, reports, streams, topics
+from cardledger.plans import (
+    authorization, cards, exposure, history, intake, latency, ledger, publishing, reports, requests, statements, streams, topics,
+)
 
 BATCH = {
     "authorize_sequential": authorization.authorize_sequential,
@@ -47,6 +49,12 @@ BATCH = {
     "validate_applications": intake.validate_applications,
     "validate_purchase_requests": intake.validate_purchase_requests,
     "ingest_purchase_requests": intake.ingest_purchase_requests,
+    "process_purchase_requests": requests.process_purchase_requests,
+    "live_overspend_report": exposure.live_overspend_report,
+    "backtest_limits": exposure.backtest_limits,
+    "card_statement": statements.card_statement,
+    "decision_latency_report": latency.decision_latency_report,
+    "publish_ledger_topics": publishing.publish_ledger_topics,
     "event_log_scan": topics.event_log_scan,
     "event_log_sink": topics.event_log_sink,
 }

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "card_applications", "purchase_requests", "purchase_log", "decision_log", "limit_log", "balance_log",
-    "adjustment_log", "topic_records", "card_queries",
+    "adjustment_log", "topic_records", "card_queries", "append_times",
 ]
 
 
