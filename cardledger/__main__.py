@@ -2,6 +2,8 @@
 
     spark-submit --py-files cardledger.zip -m cardledger authorize /data/ledger /data/out/authorize
     python -m cardledger replay /data/ledger /data/out/replay
+    python -m cardledger purchase-service /data/arriving /data/out/service --every "10 seconds"
+    python -m cardledger stop-purchase-service /data/arriving /data/out/service
 
 The master and resources come from spark-submit; the session is set to UTC
 and adaptive execution.  Every job overwrites or idempotently appends its
@@ -16,6 +18,7 @@ import json
 from pyspark.sql import SparkSession
 
 from cardledger.plans import authorization, history, intake, ledger, publishing, requests, statements, topics
+from cardledger.streaming import service
 
 JOBS = {
     "authorize": authorization.run_authorization,
@@ -36,12 +39,17 @@ JOBS = {
     "serve-queries": history.run_serve_card_queries,
 }
 
+# Streaming jobs; with --every they run until they are stopped.
+SERVICES = {"purchase-service": service.run_purchase_service}
+STOPS = {"stop-purchase-service": service.stop_purchase_service}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cardledger", description="Run one card ledger job.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS | SERVICES | STOPS))
     parser.add_argument("input_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("output_dir", help="folder for the job's outputs")
+    parser.add_argument("--every", help="keep a streaming job running and start a batch at this interval, such as '10 seconds'")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName(f"cardledger-{args.job}")
@@ -50,7 +58,10 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()
     )
-    result = JOBS[args.job](spark, args.input_dir, args.output_dir)
+    if args.job in SERVICES:
+        result = SERVICES[args.job](spark, args.input_dir, args.output_dir, args.every)
+    else:
+        result = (JOBS | STOPS)[args.job](spark, args.input_dir, args.output_dir)
     print(json.dumps({"job": args.job, "outputs": result}))
 
 

@@ -30,36 +30,41 @@ def outcome(reason: Column) -> Column:
     return F.when(reason == S.OK, F.lit(S.ACCEPTED)).otherwise(F.lit(S.REJECTED))
 
 
-def checked_requests(requests: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
-    """One row per request id, the first to arrive, with what :func:`validated_requests` says and the purchase's ``id, ts``."""
-    first = first_by(requests.select("request_id", "card_path", "amount_body", "received_at", "seq"), "request_id")
-    return validated_requests(first).withColumns({
-        "id": uuid_text(F.col("request_id"), seed), "ts": F.date_trunc("millisecond", F.col("received_at"))})
+REQUEST_COLUMNS = ["request_id", "card_path", "amount_body", "received_at", "seq"]
 
 
-def request_outcomes(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """``OUTCOMES`` of checked ``requests`` among the other ``events`` of the ledger.
+def request_purchases(first: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
+    """Requests, one row per id, as purchases: ``card_no, seq, kind, cents, id, amount, ts, request_id, error``.
 
-    Valid and refused requests both pass through the fold, refused ones as
-    purchases on no card, so the requests are read and checked once.
+    A refused request has an ``error`` and neither amount nor card. Its
+    ``card_no`` is made of its own id, so that no task gathers all of them.
     """
-    judged = requests.select(
-        "card_no", "seq", F.lit(fold.KIND_PURCHASE).alias("kind"), fold.to_cents(F.col("amount")).alias("cents"), "id", "amount", "ts",
-        "request_id", "error")
-    # Without a card all refused requests would share one; their own ids spread them over all tasks.
-    keyed = judged.withColumn("card_no", F.when(F.col("error").isNull(), F.col("card_no")).otherwise(F.concat(F.lit("refused "), "request_id")))
-    folded = fold.ledger_fold(fold.union_events(events, keyed)).filter(F.col("request_id").isNotNull())
+    checked = validated_requests(first)
+    return checked.select(
+        F.coalesce("card_no", F.concat(F.lit("refused "), "request_id")).alias("card_no"), "seq", F.lit(fold.KIND_PURCHASE).alias("kind"),
+        fold.to_cents(F.col("amount")).alias("cents"), uuid_text(F.col("request_id"), seed).alias("id"), "amount",
+        F.date_trunc("millisecond", F.col("received_at")).alias("ts"), "request_id", "error")
+
+
+def judged_requests(folded: DataFrame) -> DataFrame:
+    """``OUTCOMES`` of the requests among folded events."""
     valid = F.col("error").isNull()
-    return folded.select(
+    return folded.filter(F.col("request_id").isNotNull()).select(
         "request_id", "seq", F.when(valid, F.col("card_no")).alias("card_no"), "amount",
         F.when(valid, outcome(F.col("reason"))).otherwise(F.lit(REFUSED)).alias("outcome"),
         F.coalesce("error", "reason").alias("reason"), F.when(valid, F.col("balance_after")).alias("balance_after"), "id", "ts")
 
 
+def request_outcomes(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """``OUTCOMES`` of ``requests``, of which the first with each id counts, among the other ``events`` of the ledger."""
+    purchases = request_purchases(first_by(requests.select(*REQUEST_COLUMNS), "request_id"))
+    return judged_requests(fold.ledger_fold(fold.union_events(events, purchases)))
+
+
 def process_purchase_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The outcome of every purchase request, judged in log order among all events of the ledger."""
     ledger = Ledger(spark, base_dir)
-    return request_outcomes(checked_requests(ledger.purchase_requests), ledger_events(ledger)).select(*OUTCOME_COLUMNS)
+    return request_outcomes(ledger.purchase_requests, ledger_events(ledger)).select(*OUTCOME_COLUMNS)
 
 
 def posted_events(outcomes: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def run_process_purchase_requests(spark: SparkSession, input_dir: str, output_di
     new = ledger.purchase_requests.join(done.select("request_id"), "request_id", "left_anti")
     events = fold.union_events(ledger_events(ledger), posted_events(done))
     run = tables.begin()
-    by_card = request_outcomes(checked_requests(new), events).repartitionByRange("card_no", "seq").sortWithinPartitions("card_no", "seq")
+    by_card = request_outcomes(new, events).repartitionByRange("card_no", "seq").sortWithinPartitions("card_no", "seq")
     outcomes = run.write("outcomes", by_card)
     outputs = derived_outputs(outcomes)
     for name, rows in outputs.items():

@@ -83,6 +83,9 @@ def _fold_input(df: DataFrame) -> DataFrame:
         opt("open_balance", "bigint").isNotNull().alias("has_open_balance"),
         F.coalesce(opt("open_limit", "bigint"), F.lit(0)).cast("bigint").alias("open_limit"),
         opt("open_limit", "bigint").isNotNull().alias("has_open_limit"),
+        opt("request_id", "string").alias("request_id"),
+        opt("error", "string").alias("error"),
+        opt("micros", "bigint").alias("micros"),
     )
 
 

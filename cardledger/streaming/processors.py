@@ -25,6 +25,7 @@ STATE_SCHEMA = "balance long, has_balance boolean, credit_limit long, has_limit
 # Input rows of the processor (beside the grouping key card_no).
 INPUT_COLUMNS = [
     "seq", "kind", "cents", "has_value", "id", "open_balance", "has_open_balance", "open_limit", "has_open_limit",
+    "request_id", "error", "micros",
 ]
 
 OUTPUT_SCHEMA = T.StructType(
@@ -43,9 +44,33 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("limit_after", T.LongType()),
         T.StructField("has_limit_after", T.BooleanType()),
         T.StructField("duplicate", T.BooleanType()),
+        T.StructField("request_id", T.StringType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("micros", T.LongType()),
     ]
 )
 
+REQUEST_SCHEMA = "request_id string, card_path string, amount_body string, micros long, seq long"
+
+
+class FirstRequestProcessor(StatefulProcessor):
+    """Of each request id let the first request pass, once and for all; keyed by the id."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seq long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        from pyspark.sql import Row
+
+        if self.seen.exists():
+            return
+        first = min(rows, key=lambda r: r["seq"])
+        self.seen.update((first["seq"],))
+        yield Row(request_id=key[0], card_path=first["card_path"], amount_body=first["amount_body"], micros=first["micros"], seq=first["seq"])
+
+    def close(self) -> None:
+        pass
+
 
 class CardFoldProcessor(StatefulProcessor):
     """Fold each card's events in seq order across micro-batches.
@@ -74,6 +99,12 @@ class CardFoldProcessor(StatefulProcessor):
             state = CardState(b if hb else None, lim if hl else None, last)
         batch_ids = set()
         for r in ordered:
+            if r["error"] is not None:
+                # A refused request passes by; nothing about it is kept.
+                yield Row(card_no=key[0], seq=r["seq"], kind=r["kind"], id=r["id"], cents=0, has_value=False, reason=None, before=0,
+                          has_before=False, after=0, has_after=False, limit_after=0, has_limit_after=False, duplicate=False,
+                          request_id=r["request_id"], error=r["error"], micros=r["micros"])
+                continue
             if state is None:
                 state = CardState(
                     r["open_balance"] if r["has_open_balance"] else None,
@@ -107,7 +138,8 @@ class CardFoldProcessor(StatefulProcessor):
                 has_value=value is not None, reason=reason, before=before if before is not None else 0,
                 has_before=before is not None, after=state.balance if state.balance is not None else 0,
                 has_after=state.balance is not None, limit_after=state.limit if state.limit is not None else 0,
-                has_limit_after=state.limit is not None, duplicate=duplicate,
+                has_limit_after=state.limit is not None, duplicate=duplicate, request_id=r["request_id"], error=None,
+                micros=r["micros"],
             )
         if state is not None:
             self.card.update(

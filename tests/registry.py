@@ -69,5 +69,6 @@ STREAMING = {
     "stream_adjustments": streams.stream_adjustments,
     "stream_exactly_once": streams.stream_exactly_once,
     "stream_dedupe_redeliveries": streams.stream_dedupe_redeliveries,
+    "stream_purchase_service": streams.stream_purchase_service,
     "stream_ingest_purchase_requests": streams.stream_ingest_purchase_requests,
 }
