@@ -32,13 +32,15 @@ from pyspark.sql import functions as F
 
 from cardledger.llm.batches import joined, slices
 from cardledger.llm.fingerprints import Fingerprints
-from cardledger.llm.shared import Workspace, likely_among
+from cardledger.llm.shared import Workspace, in_files, likely_among, numbered
 
 LENGTH = 200
 #: Bytes of the gram that stands for a run of passages.
 GRAM = 32
 #: Neighbouring passages that make up a block in the second pass.
 BLOCK = 16
+#: Passages looked at together, which take about 100 MB; longer texts are looked at in several windows.
+WINDOW = 1_000_000
 
 
 def smallest_grams(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -62,6 +64,16 @@ def smallest_grams(hashes: np.ndarray, window: int) -> np.ndarray:
     return place
 
 
+def windows(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Parts of ``data`` that hold every passage once, each with where it begins and the texts' bounds in it.
+
+    A run that a window's end cuts in two is compared in the later passes, like any runs that differ.
+    """
+    for at in range(0, len(data), WINDOW):
+        part = data[at:at + WINDOW + length - 1]
+        yield at, part, np.clip(ends - at, 0, len(part))
+
+
 def runs(data: np.ndarray, ends: np.ndarray, length: int, gram: int) -> tuple[Fingerprints, dict[str, np.ndarray]]:
     """Runs of neighbouring passages that share their smallest gram: ``doc, gram, first, last, place``.
 
@@ -96,22 +108,43 @@ ITEM = "row long, run int, place int, key long, whole long, first int, last int"
 
 
 def _texts(docs: DataFrame, text_col: str) -> DataFrame:
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return docs.select(F.monotonically_increasing_id().alias("row"), text.alias("text"))
+    return numbered(docs, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).select("row", "text")
+
+
+def repeating(doc: np.ndarray, first: np.ndarray, last: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs in a row that all have the same text, as in a long line of dashes.
+
+    Returns which runs stand inside such a series, and the first and last run inside of each. Its two ends, which
+    stay, show the series to the rest of the corpus; what is between them certainly repeats.
+    """
+    same = np.zeros(len(doc) + 1, dtype=bool)
+    same[1:-1] = (whole[1:] == whole[:-1]) & (doc[1:] == doc[:-1]) & (first[1:] == last[:-1] + 1)
+    inside = same[:-1] & same[1:]
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], inside.astype(np.int8), [0]])))
+    return inside, edges[::2], edges[1::2] - 1
 
 
 def _first_digits(length: int, gram: int):
+    """A row per run. Rows without a key are settled: all their passages repeat."""
+
     def first_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, ends, rows = flat(batch)
-            prints, run = runs(data, ends, length, gram)
-            base = ends[run["doc"]]
-            first = pa.array((run["first"] - base).astype(np.int32))
-            yield pa.record_batch({
-                "row": pa.array(rows[run["doc"]]), "run": first, "place": pa.array((run["place"] - base).astype(np.int32)),
-                "key": _signed(run["gram"]), "whole": _signed(prints.of(run["first"], run["last"] + length)),
-                "first": first, "last": pa.array((run["last"] - base).astype(np.int32)),
-            })
+            for at, part, bounds in windows(data, ends, length):
+                prints, run = runs(part, bounds, length, gram)
+                doc, first, last = run["doc"], run["first"], run["last"]
+                whole = prints.of(first, last + length)
+                inside, begin, end = repeating(doc, first, last, whole)
+                key = pa.array(run["gram"].view(np.int64), mask=inside)
+                last[begin] = last[end]
+                inside[begin] = False
+                kept = pa.array(np.flatnonzero(~inside))
+                base = ends[doc] - at
+                place = pa.array((first - base).astype(np.int32))
+                yield pa.record_batch({
+                    "row": pa.array(rows[doc]), "run": place, "place": pa.array((run["place"] - base).astype(np.int32)), "key": key,
+                    "whole": _signed(whole), "first": place, "last": pa.array((last - base).astype(np.int32)),
+                }).take(kept)
 
     return first_digits
 
@@ -120,7 +153,7 @@ def _later_digits(length: int, gram: int, block: int):
     """Cuts rows, given with the text from their first to the end of their last passage, into blocks of passages."""
 
     def later_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=WINDOW):
             first, last, place = (batch[c].to_numpy().astype(np.int64) for c in ("first", "last", "place"))
             prints = Fingerprints(joined(batch["text"], "u1"))
             base = np.concatenate([[0], np.cumsum(last - first + length)])[:-1] - first
@@ -147,15 +180,16 @@ def _later_digits(length: int, gram: int, block: int):
 
 def _settle(work: Workspace, items: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Rows whose whole text repeats, and rows that share their key only; of the latter one per distinct text."""
-    groups = items.groupBy("key").agg(F.min("whole").alias("low"), F.max("whole").alias("high"), F.count(F.lit(1)).alias("n"))
+    place = ["row", "first", "last"]
+    sure = work.store(items.filter("key is null").select(*place), f"{name}-sure")
+    groups = items.filter("key is not null").groupBy("key").agg(F.min("whole").alias("low"), F.max("whole").alias("high"), F.count(F.lit(1)).alias("n"))
     groups = work.store(groups.filter("n > 1").select("key", (F.col("low") == F.col("high")).alias("alike")), f"{name}-groups")
     shared = work.store(items.join(groups, "key"), f"{name}-shared")
     mixed = shared.filter("not alike")
     # If a row gives its text twice here, the text does repeat, and all is well.
     wholes = mixed.groupBy("key", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("giver"))
     mixed = work.store(mixed.join(work.store(wholes, f"{name}-wholes"), ["key", "whole"]), f"{name}-mixed")
-    place = ["row", "first", "last"]
-    settled = shared.filter("alike").select(*place).union(mixed.filter("n > 1").select(*place))
+    settled = sure.union(shared.filter("alike").select(*place)).union(mixed.filter("n > 1").select(*place))
     return settled, mixed.filter("row = giver").select("row", "run", "place", "first", "last")
 
 
@@ -165,8 +199,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, b
 
     A byte is covered if a string of ``length`` bytes around it begins anywhere
     else too, in this or another text. ``end`` is exclusive, and rows may
-    overlap. ``row`` is the ``monotonically_increasing_id`` of the text in
-    ``docs``, which is read twice and should be a table in storage. Null and
+    overlap. ``row`` is the text's number in ``docs`` by :func:`~cardledger.llm.shared.numbered`;
+    ``docs`` is read several times and should be a table in storage. Null and
     short texts have no passages; repeated rows repeat all of their text.
     """
     work = Workspace(docs.sparkSession, "passages")
@@ -191,12 +225,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     ``kept`` holds the remaining bytes; a cut may fall inside a character.
     ``n_spans`` counts the stretches removed. A null text counts as empty.
     """
+    docs = in_files(docs)
     covered = repeated_passages(docs, length, text_col=text_col)
-    # Neighbouring runs overlap by most of a passage, so a text has one for every hundred bytes or so at most.
+    # Series of equal runs come as one, so a text has no more than one for every few dozen bytes.
     spans = Workspace(docs.sparkSession, "passages").store(
         covered.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")), "spans")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
-                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
+    texts = numbered(docs, F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
     clean = likely_among(texts, spans, "row", others=True).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.col("text").alias("kept"))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from cardledger.llm import repeated_passages
 from cardledger.llm.exact_dedup import exact_duplicates
 from cardledger.llm.near_duplicates import near_duplicates
 from cardledger.llm.repeated_passages import without_repeats
@@ -95,8 +96,8 @@ def test_near_duplicates_equal_comparing_all_pairs(stored):
     assert got == components_by_loop({d: t for d, t, _ in rows})
 
 
-def test_repeated_passages_equal_counting_all_of_them(stored):
-    texts = {d: (t or "").encode() for d, t, _ in documents(3, 60)}
+def without_repeats_by_loop(rows):
+    texts = {d: (t or "").encode() for d, t, _ in rows}
     counts = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
     expected = {}
     for doc_id, text in texts.items():
@@ -105,8 +106,42 @@ def test_repeated_passages_equal_counting_all_of_them(stored):
             covered[i:i + 200] |= counts[text[i:i + 200]] > 1
         spans = int((np.diff(np.concatenate([[0], covered.astype(int)])) == 1).sum())
         expected[doc_id] = (len(text), int(covered.sum()), spans, np.frombuffer(text, np.uint8)[~covered].tobytes())
-    got = without_repeats(stored(documents(3, 60))).collect()
-    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == expected
+    return expected
+
+
+def cut_texts(df):
+    return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in df.collect()}
+
+
+#: Texts that repeat themselves in steps of 1 to 250 bytes, and parts of them in other texts.
+PERIODIC = ["-" * 700, "a" + "-" * 230 + "b", "ab" * 300, "x" + "ab" * 150 + "y", "0123456789" * 60, "z" * 201 + "0123456789" * 21,
+            "".join(map(chr, range(33, 120))) * 9, "".join(map(str, range(90))) * 4, "q" * 199 + "r" + "q" * 200]
+
+
+def test_repeated_passages_equal_counting_all_of_them(stored, monkeypatch):
+    rows = documents(3, 60) + [(900 + i, text, None) for i, text in enumerate(PERIODIC)]
+    docs, expected = stored(rows), without_repeats_by_loop(rows)
+    assert cut_texts(without_repeats(docs)) == expected
+    # Windows that cut nearly every text.
+    monkeypatch.setattr(repeated_passages, "WINDOW", 150)
+    assert cut_texts(without_repeats(docs)) == expected
+
+
+def test_passages_are_cut_from_the_right_texts_when_files_are_split_anew(spark, stored):
+    rows = documents(7, 60)
+    found = without_repeats(stored(rows))
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert cut_texts(found) == without_repeats_by_loop(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_a_long_text_of_one_letter_goes_at_once(stored):
+    rows = [(1, "a" * 2_000_000, None), (2, "b" + "a" * 200, None), (3, "a" * 199, None)]
+    assert cut_texts(without_repeats(stored(rows))) == {1: (2_000_000, 2_000_000, 1, b""), 2: (201, 200, 1, b"b"), 3: (199, 0, 0, b"a" * 199)}
 
 
 def test_empty_tables_have_no_copies(stored):
