@@ -33,6 +33,9 @@ SLOTS = 1 << 16
 #: Shared n-grams asked of a pair before its sets are compared, if their prefixes are long enough to have as many.
 MEETINGS = 6
 
+#: Bytes of text handled at a time; the n-grams made of it take some fifty times as much memory.
+RUN_BYTES = 1_500_000
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,7 +85,7 @@ def _summary(n: int):
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = np.zeros(SLOTS, dtype=np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, size=RUN_BYTES):
             grams, ends = ngram_sets(batch["text"], n)
             hits += np.bincount(_slot(grams), minlength=SLOTS)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(g)]) for g in (grams, (grams ^ (grams >> np.uint64(29))) * _MIX)]
@@ -104,7 +107,7 @@ def _prefixes(n: int, percent: int, hits: np.ndarray):
     rank[np.argsort(hits, kind="stable")] = np.arange(SLOTS, dtype=np.uint64)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=RUN_BYTES):
             grams, ends = ngram_sets(batch["text"], n)
             grams = (rank[_slot(grams)] << np.uint64(48)) | (grams >> np.uint64(16))
             _sort_each(grams, ends)
@@ -179,7 +182,7 @@ def _similar(percent: int):
 
 def _sets(n: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=RUN_BYTES):
             grams, ends = ngram_sets(batch["text"], n)
             yield pa.record_batch({"row": batch["row"], "grams": binary_rows(grams, ends)})
 

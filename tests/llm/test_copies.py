@@ -96,6 +96,25 @@ def test_near_duplicates_equal_comparing_all_pairs(stored):
     assert got == components_by_loop({d: t for d, t, _ in rows})
 
 
+def test_members_far_from_their_group_s_head_keep_their_links(stored):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(4000)]
+    chains = []
+    for _ in range(4):
+        # Each text differs a little from the one before, so a chain leads far away from where it began.
+        text = [rng.choice(words) for _ in range(120)]
+        for step in range(25):
+            at = rng.randrange(len(text) - 8)
+            text = text[:at] + [rng.choice(words) for _ in range(rng.randint(1, 9))] + text[at + rng.randint(1, 9):]
+            chains.append(" ".join(text))
+    common = " ".join(rng.choice(words) for _ in range(60))
+    chains += [f"{common} {' '.join(rng.choice(words) for _ in range(rng.randint(1, 30)))}" for _ in range(60)]
+    rng.shuffle(chains)
+    rows = [(i, text, None) for i, text in enumerate(chains)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(stored(rows)).collect()}
+    assert got == components_by_loop({d: t for d, t, _ in rows})
+
+
 def without_repeats_by_loop(rows):
     texts = {d: (t or "").encode() for d, t, _ in rows}
     counts = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
