@@ -58,35 +58,68 @@ VALID = {
 }
 
 
-SPAN = "struct<start:int,rank:int,kind:string,end:int,match:string>"
+SPAN = "struct<start:int,rank:int,kind:string,end:int,match:string,before:string>"
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value of an array combined with all before it; null values are passed over.
+
+    Every pass doubles how far back the results reach, so an array of n values takes n log n steps.
+    """
+    def double(done: Column, step: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(done, lambda value, i: F.coalesce(combine(value, F.get(done, i - back)), value, F.get(done, i - back)))
+
+    return _with(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(v))) - 1), v, double))
 
 
 def spans(text: Column, pattern: str, kind: str, valid: Callable[[Column], Column]) -> Column:
-    """All valid matches of a pattern, leftmost first, as an array of ``SPAN``; ``end`` is exclusive.
+    """All valid matches of a pattern, leftmost first, as an array of ``SPAN``.
 
+    ``end`` is exclusive, and ``before`` is the nearest text between the match and the one before it.
     The texts between the matches tell where these stand, in characters.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(matches.alias("match"), F.slice(F.split(text, pattern, -1), 1, F.size(matches)).alias("between"))
-    none = F.array().cast(f"array<{SPAN}>")
 
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["between"])
-        end = start + F.length(piece["match"])
-        span = F.struct(start.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
-                        end.alias("end"), piece["match"].alias("match"))
-        return F.struct(end.alias("at"), 
-                        F.when(valid(piece["match"]), F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
+    def span(piece: Column, end: Column) -> Column:
+        return F.struct((end - F.length(piece["match"])).alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"),
+                        F.lit(kind).alias("kind"), end.alias("end"), piece["match"].alias("match"),
+                        F.right(piece["between"], F.lit(CONTEXT)).alias("before"))
+
+    def place(found: Column) -> Column:
+        lengths = F.transform(found, lambda piece: F.length(piece["between"]) + F.length(piece["match"]))
+        return F.zip_with(found, running(lengths, lambda a, b: a + b), span)
+
+    placed = F.filter(_with(pieces, place), lambda s: valid(s["match"]))
+    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def apart(candidates: Column, certain: Column) -> Column:
+    """The candidates that overlap no certain span. Sorted together, only the nearest certain ends and starts matter."""
+    def marked(found: Column, is_candidate: bool) -> Column:
+        return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(is_candidate).alias("candidate"), s.alias("span")))
+
+    def free(both: Column) -> Column:
+        ends = running(F.transform(both, lambda s: F.when(~s["candidate"], s["span"]["end"])), F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(both, lambda s: F.when(~s["candidate"], s["start"]))), F.least))
+        near = F.arrays_zip(both.alias("own"), ends.alias("reached"), starts.alias("next"))
+        kept = F.filter(near, lambda s: s["own"]["candidate"] & (F.coalesce(s["reached"], F.lit(0)) <= s["own"]["start"])
+                        & (F.coalesce(s["next"], s["own"]["span"]["end"]) >= s["own"]["span"]["end"]))
+        return F.transform(kept, lambda s: s["own"]["span"])
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
+    both = F.array_sort(F.concat(marked(certain, False), marked(candidates, True)))
+    return F.when(F.size(candidates) > 0, _with(both, free)).otherwise(candidates)
 
 
-def votes(text: Column, span: Column) -> Column:
+def votes(span: Column) -> Column:
     """What each labeller says of a candidate: 1 for personal data, -1 against it, 0 for nothing."""
-    from_start = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    before = F.lower(F.substring(text, from_start + 1, span["start"] - from_start))
-    match, is_phone = span["match"], span["kind"] == "phone"
+    before, match, is_phone = F.lower(span["before"]), span["match"], span["kind"] == "phone"
     usual = F.when(is_phone, F.length(_digits(match)) == 10).otherwise(F.lower(match).rlike("(?:com|org|net|edu|gov)$"))
     one_sign = F.regexp_replace(match, "[^.-]", "").rlike(r"^(?:\.*|-*)$")
     return F.array(
@@ -114,7 +147,7 @@ def train(counts: Mapping[Votes, int], steps: int = 300) -> list[float]:
 def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, certain, added``, two arrays of spans ordered by start.
 
-    A span has ``start, rank, kind, end, match``, with places in characters and
+    A span has ``start, rank, kind, end, match, before``, with places in characters and
     ``end`` exclusive. ``certain`` holds the usual forms, whatever the labellers
     say. ``added`` holds the candidates that the classifier accepts; none
     overlaps a certain span. A null or empty text has no spans; repeated rows
@@ -124,9 +157,8 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     certain = F.concat(*(spans(text, p, kind, VALID[kind]) for kind, p in PATTERNS.items()))
     wider = F.concat(*(spans(text, p, kind, lambda match: F.lit(True)) for kind, p in CANDIDATES.items()))
-    rows = rows.select("doc_id", "text", F.array_sort(certain).alias("certain"), wider.alias("wider"))
-    free = F.filter("wider", lambda s: ~F.exists("certain", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
-    judged = F.transform(free, lambda s: F.struct(s.alias("span"), votes(text, s).alias("votes")))
+    rows = rows.select("doc_id", F.array_sort(certain).alias("certain"), wider.alias("wider"))
+    judged = F.transform(apart(F.col("wider"), F.col("certain")), lambda s: F.struct(s.alias("span"), votes(s).alias("votes")))
     found = Workspace(docs.sparkSession, "private-data").store(rows.select("doc_id", "certain", judged.alias("judged")), "spans")
 
     # A row per kind and combination of votes: a few dozen at most.

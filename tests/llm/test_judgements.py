@@ -37,6 +37,15 @@ def test_certain_spans_equal_plain_searches(stored):
         assert all(a["end"] <= s or a["start"] >= e for a in got[doc_id]["added"] for s, _, e in certain)
 
 
+def test_one_text_may_hold_very_many_spans(stored):
+    # Made-up addresses and numbers.
+    part = "write a@b.com or call 415-555-2671, é "
+    times = 50_000
+    (got,) = private_spans(stored([(1, part * times, None)] + [(2 + i, "call 415-555-2671", None) for i in range(20)])).filter("doc_id = 1").collect()
+    assert [(s["start"], s["end"]) for s in got["certain"]] == [(6 + len(part) * i, 13 + len(part) * i) for i in range(times)]
+    assert [s["start"] for s in got["added"]] == [part.index("415") + len(part) * i for i in range(times)]
+
+
 def test_reliable_labellers_outvote_a_careless_one():
     counts = {(1, 1, -1): 300, (1, 1, 1): 300, (-1, -1, 1): 300, (-1, -1, -1): 300}
     chances = posteriors(counts)
