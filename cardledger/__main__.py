@@ -17,7 +17,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from cardledger.plans import authorization, history, intake, ledger, publishing, requests, statements, topics
+from cardledger.plans import authorization, history, intake, ledger, publishing, requests, statements, takeover, topics
 from cardledger.streaming import service
 
 JOBS = {
@@ -29,6 +29,7 @@ JOBS = {
     "issue-cards": intake.run_issue_cards,
     "ingest-requests": intake.run_ingest_purchase_requests,
     "process-requests": requests.run_process_purchase_requests,
+    "take-over": takeover.run_take_over,
     "card-statements": statements.run_card_statement,
     "publish-topics": publishing.run_publish_ledger_topics,
     "restore-cards": publishing.run_restore_card_store,

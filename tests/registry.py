@@ -1,7 +1,8 @@
 """The queries under test, by name."""
 
 from cardledger.plans import (
-    authorization, cards, exposure, history, intake, latency, ledger, publishing, reports, requests, statements, streams, topics,
+    authorization, cards, debts, exposure, history, intake, latency, ledger, publishing, reports, requests, statements, streams, takeover,
+    topics,
 )
 
 BATCH = {
@@ -52,6 +53,9 @@ BATCH = {
     "process_purchase_requests": requests.process_purchase_requests,
     "live_overspend_report": exposure.live_overspend_report,
     "backtest_limits": exposure.backtest_limits,
+    "daily_exposure": debts.daily_exposure,
+    "debt_aging": debts.debt_aging,
+    "take_over_live_ledger": takeover.take_over_live_ledger,
     "card_statement": statements.card_statement,
     "decision_latency_report": latency.decision_latency_report,
     "publish_ledger_topics": publishing.publish_ledger_topics,
