@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators import changelog
+from cardledger.session import scratch_dir
 from cardledger.sources.tables import Ledger
+from cardledger.sources.versions import Run, Tables
 
 DEFAULT_ASOF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
+CARDS = "card_no string, credit_limit decimal(18,2), balance decimal(18,2)"
+#: Parts of a stored card table that are rewritten one by one.
+CARD_BUCKETS = 64
 
 
 def lookup_keys(card_queries: DataFrame) -> DataFrame:
@@ -168,24 +173,42 @@ def merge_entries(stored: DataFrame, limit_log: DataFrame, balance_log: DataFram
     return merged.filter(F.col("credit_limit").isNotNull() | F.col("balance").isNotNull())
 
 
-def merge_card_state(spark: SparkSession, base_dir: str, cut: int | None = None) -> DataFrame:
-    """Store the card table of entries before ``cut``, then merge the later entries into it.
+def merge_into(tables: Tables, limit_log: DataFrame, balance_log: DataFrame, buckets: int = CARD_BUCKETS) -> int:
+    """Merge entries into the stored ``cards`` table and return its new version.
 
-    The stored table is written once; the merge writes the next version of
-    it beside the first (a table format with ``MERGE INTO`` would update in
-    place).  The result does not depend on ``cut``.
+    The table is cut into buckets by the hash of the card number. Only buckets
+    of cards with new entries are read and written anew; the next version takes over the files of all others.
+    A table keeps the number of buckets that it began with.
     """
-    from cardledger.session import scratch_dir
+    column = f"of_{buckets}"
+    stored = {run.rsplit("/", 1)[1]: run for run in tables.runs}
+    if any(not name.startswith(f"{column}=") for name in stored):
+        raise ValueError(f"{tables.folder} has another number of buckets than {buckets}")
+    bucket = F.pmod(F.xxhash64("card_no"), F.lit(buckets)).cast("int").alias(column)
+
+    def names(rows: DataFrame) -> list[str]:
+        return [f"{column}={r[0]}" for r in rows.select(column).distinct().collect()]
+
+    touched = names(limit_log.select(bucket).unionByName(balance_log.select(bucket)))
+    if not touched:
+        return tables.version
+    before = tables.read("cards", CARDS, [stored[name] for name in touched if name in stored])
+    run = Run(tables, [path for name, path in stored.items() if name not in touched])
+    written = run.write("cards", merge_entries(before, limit_log, balance_log).select("*", bucket).repartition(column), column)
+    return run.publish(names(written))
+
 
+def merge_card_state(spark: SparkSession, base_dir: str, cut: int | None = None) -> DataFrame:
+    """Store the card table of entries before ``cut``, then merge the later entries into it in place.
+
+    The result does not depend on ``cut``.
+    """
     ledger = Ledger(spark, base_dir)
     limits, balances = ledger.limit_log, ledger.balance_log
     if cut is None:
         cut = int(limits.select(F.percentile_approx("seq", 0.5, 10000)).first()[0] or 0)
-    root = scratch_dir(spark, "card-table")
+    folder = scratch_dir(spark, "card-table")
     before = F.col("seq") < F.lit(cut)
-    card_table(limits.filter(before), balances.filter(before)).write.mode("overwrite").parquet(f"{root}/v0")
-    stored = spark.read.parquet(f"{root}/v0")
-    merge_entries(stored, limits.filter(~before), balances.filter(~before)).write.mode("overwrite").parquet(
-        f"{root}/v1"
-    )
-    return spark.read.parquet(f"{root}/v1")
+    for part in (before, ~before):
+        merge_into(Tables(spark, folder), limits.filter(part), balances.filter(part))
+    return Tables(spark, folder).read("cards", CARDS)

@@ -46,11 +46,12 @@ class Tables:
         text = self.spark.read.text(str(self._path("versions", f"{max(numbers):020d}")), wholetext=True).first()[0]
         return max(numbers), json.loads(text)
 
-    def read(self, table: str, schema: str | T.StructType) -> DataFrame:
-        """The rows of all runs that make up this version."""
-        if not self.runs:
+    def read(self, table: str, schema: str | T.StructType, runs: list[str] | None = None) -> DataFrame:
+        """The rows of all runs that make up this version, or of some of them."""
+        runs = self.runs if runs is None else runs
+        if not runs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/{run}" for run in self.runs))
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/{run}" for run in runs))
 
     def begin(self, replace: bool = False) -> Run:
         """A new run, whose rows are added to this version's, or replace them."""
@@ -64,19 +65,22 @@ class Run:
         self.tables, self.before = tables, before
         self.name = uuid.uuid4().hex
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write the rows and read them back, so that what derives from them is not computed twice."""
+    def write(self, table: str, rows: DataFrame, *by: str) -> DataFrame:
+        """Write the rows, in a folder for each value of ``by``, and read them back, so that nothing is computed twice."""
         path = f"{self.tables.folder}/{table}/{self.name}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(by) or None)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def publish(self) -> int:
-        """Make everything written part of the next version; fails if another run has published it first."""
+    def publish(self, parts: list[str] | None = None) -> int:
+        """Make everything written, or only these folders of it, part of the next version.
+
+        Fails if another run has published that version first.
+        """
         tables = self.tables
         number = tables.version + 1
         draft, target = tables._path("versions", f".{self.name}"), tables._path("versions", f"{number:020d}")
         stream = draft.getFileSystem(tables._conf).create(draft, False)
-        stream.write(bytearray(json.dumps([*self.before, self.name]).encode()))
+        stream.write(bytearray(json.dumps([*self.before, *([self.name] if parts is None else (f"{self.name}/{part}" for part in parts))]).encode()))
         stream.close()
         jvm = tables.spark.sparkContext._jvm
         no_options = tables.spark.sparkContext._gateway.new_array(getattr(tables._hadoop, "Options$Rename"), 0)

@@ -56,13 +56,14 @@ def test_refusals_are_written_once_and_old_locks_expire(spark, refused, tmp_path
     assert spark.read.parquet(cards["refused"]).count() == 1
     assert spark.read.parquet(requests["refused"]).count() == 1
 
-    lock = tmp_path / "issue.lock"
+    locks = tmp_path / "issue.locks"
+    lock = locks / "left"
     lock.touch()
     with pytest.raises(RuntimeError, match="holds"):
         intake.run_issue_cards(spark, refused, out)
     os.utime(lock, (1, 1))
     intake.run_issue_cards(spark, refused, out)
-    assert not lock.exists()
+    assert [path.name for path in locks.iterdir()] == ["left"]
 
 
 def test_redelivery_in_a_later_batch_is_not_written_again(spark, tmp_path):
