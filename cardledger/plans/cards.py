@@ -20,8 +20,8 @@ from cardledger.sources.versions import Run, Tables
 
 DEFAULT_ASOF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 CARDS = "card_no string, credit_limit decimal(18,2), balance decimal(18,2)"
-#: Parts of a stored card table that are rewritten one by one.
-CARD_BUCKETS = 64
+#: Parts of a stored card table that are rewritten one by one. Choose more for a table of very many cards.
+CARD_BUCKETS = 16
 
 
 def lookup_keys(card_queries: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def merge_into(tables: Tables, limit_log: DataFrame, balance_log: DataFrame, buc
         return tables.version
     before = tables.read("cards", CARDS, [stored[name] for name in touched if name in stored])
     run = Run(tables, [path for name, path in stored.items() if name not in touched])
-    written = run.write("cards", merge_entries(before, limit_log, balance_log).select("*", bucket).repartition(column), column)
+    written = run.write("cards", merge_entries(before, limit_log, balance_log).select("*", bucket).hint("rebalance", column), column)
     return run.publish(names(written))
 
 
