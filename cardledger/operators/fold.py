@@ -95,14 +95,15 @@ class CardState:
         return None, before
 
 
-def fold_batches(batches):
-    """Apply each card's events in order; rows must arrive sorted by card and seq."""
+def fold_batches(batches, keys=("card_no",)):
+    """Apply each key's events in order; rows must arrive sorted by key and seq."""
     import pyarrow as pa
 
     card = None
     state = CardState()
     for rb in batches:
-        cards = rb.column(rb.schema.get_field_index("card_no")).to_pylist()
+        cards = [rb.column(rb.schema.get_field_index(key)).to_pylist() for key in keys]
+        cards = cards[0] if len(keys) == 1 else list(zip(*cards))
         seqs = rb.column(rb.schema.get_field_index("seq")).to_pylist()
         kinds = rb.column(rb.schema.get_field_index("kind")).to_pylist()
         values = rb.column(rb.schema.get_field_index("cents")).to_pylist()
@@ -138,8 +139,8 @@ def fold_batches(batches):
         )
 
 
-def ledger_fold(events: DataFrame) -> DataFrame:
-    """Run the fold over ``events``.
+def ledger_fold(events: DataFrame, *keys: str) -> DataFrame:
+    """Run the fold over ``events``, per card or per distinct ``keys``.
 
     ``events`` has at least ``card_no``, ``seq``, ``kind`` (int) and ``cents``
     (bigint, the new value or the amount); other columns pass through.  The
@@ -147,10 +148,11 @@ def ledger_fold(events: DataFrame) -> DataFrame:
     ``balance_after`` and ``limit_after`` as money, and drops captured copies.
     """
     out_schema = T.StructType(events.schema.fields + _FOLD_FIELDS)
+    keys = keys or ("card_no",)
     folded = (
-        events.repartition("card_no")
-        .sortWithinPartitions("card_no", "seq")
-        .mapInArrow(fold_batches, out_schema)
+        events.repartition(*keys)
+        .sortWithinPartitions(*keys, "seq")
+        .mapInArrow(lambda batches: fold_batches(batches, keys), out_schema)
     )
     return (
         folded.filter(~F.col("_copy"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cardledger import schemas as S
 from cardledger.operators import changelog, fold, rules
 from cardledger.operators.dedupe import first_delivery
+from cardledger.operators.hot_cards import BLOCK_EVENTS, balanced_fold
 from cardledger.sources.tables import Ledger
 
 DECISION_COLUMNS = ["id", "card_no", "amount", "ts", "seq", "reason", "status", "balance_before", "balance_after"]
@@ -25,18 +26,21 @@ SNAPSHOT_COLUMNS = ["id", "card_no", "amount", "ts", "seq", "balance", "credit_l
 
 
 def sequential_decisions(
-    purchases: DataFrame, limits: DataFrame, balances: DataFrame, extra: list[str] | None = None
+    purchases: DataFrame, limits: DataFrame, balances: DataFrame, extra: list[str] | None = None,
+    log: DataFrame | None = None, block_events: int = BLOCK_EVENTS,
 ) -> DataFrame:
     """Decide ``purchases`` (one row per id) card by card from opening ``limits`` and ``balances``.
 
     The opening values (``card_no, credit_limit`` and ``card_no, balance``)
     become state rows sorted before each card's purchases, so no join is
     needed; ``extra`` columns of the purchases pass through to the result.
+    With the stored ``log`` of the purchases, cards that have more than
+    ``block_events`` of them are decided in blocks, side by side.
     """
     extra = extra or []
     events = fold.union_events(fold.opening_events(limits, balances), fold.purchase_events(purchases, extra))
-    folded = fold.ledger_fold(events).filter(F.col("kind") == fold.KIND_PURCHASE)
-    return folded.select(
+    folded = fold.ledger_fold(events) if log is None else balanced_fold(events, [log], block_events)
+    return folded.filter(F.col("kind") == fold.KIND_PURCHASE).select(
         "id",
         "card_no",
         "amount",
@@ -67,13 +71,15 @@ def snapshot_decisions(purchases: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def authorize_sequential(spark: SparkSession, base_dir: str) -> DataFrame:
+def authorize_sequential(spark: SparkSession, base_dir: str, block_events: int = BLOCK_EVENTS) -> DataFrame:
     """Every purchase decided in order per card, with reason and balances before and after."""
     ledger = Ledger(spark, base_dir)
     return sequential_decisions(
         first_delivery(ledger.purchase_log),
         changelog.current_limits(ledger.limit_log),
         changelog.current_balances(ledger.balance_log),
+        log=ledger.purchase_log,
+        block_events=block_events,
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cardledger import schemas as S
 from cardledger.operators import changelog, fold
 from cardledger.operators.dedupe import first_by, first_delivery
+from cardledger.operators.hot_cards import BLOCK_EVENTS, balanced_fold
 from cardledger.operators.prefix import DEFAULT_ROWS_PER_SPLIT, Running, running
 from cardledger.session import checkpoint_root, scratch_dir
 from cardledger.sources.tables import Ledger, read_output
@@ -115,7 +116,11 @@ def ledger_events(ledger: Ledger, purchases: DataFrame | None = None) -> DataFra
 
 def replay(events: DataFrame) -> DataFrame:
     """Fold events into ledger rows: ``seq, card_no, kind, id, amount, reason, balance_after, limit_after``."""
-    return fold.ledger_fold(events).select(
+    return ledger_rows(fold.ledger_fold(events))
+
+
+def ledger_rows(folded: DataFrame) -> DataFrame:
+    return folded.select(
         "seq",
         "card_no",
         fold.kind_name(F.col("kind")).alias("kind"),
@@ -127,14 +132,19 @@ def replay(events: DataFrame) -> DataFrame:
     )
 
 
-def replay_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every event of every card replayed in log order with the state after it."""
-    return replay(ledger_events(Ledger(spark, base_dir)))
+def replay_ledger(spark: SparkSession, base_dir: str, block_events: int = BLOCK_EVENTS) -> DataFrame:
+    """Every event of every card replayed in log order with the state after it.
+
+    Cards with more than ``block_events`` events are replayed in blocks, side by side.
+    """
+    ledger = Ledger(spark, base_dir)
+    logs = [ledger.limit_log, ledger.balance_log, ledger.adjustment_log, ledger.purchase_log]
+    return ledger_rows(balanced_fold(ledger_events(ledger), logs, block_events))
 
 
-def final_state(ledger_rows: DataFrame) -> DataFrame:
+def final_state(replayed: DataFrame) -> DataFrame:
     """Balance and limit after each card's last event."""
-    return ledger_rows.groupBy("card_no").agg(
+    return replayed.groupBy("card_no").agg(
         F.max_by(F.struct("balance_after", "limit_after"), "seq").alias("_last")
     ).select("card_no", F.col("_last.balance_after").alias("balance"), F.col("_last.limit_after").alias("credit_limit"))
 
