@@ -4,20 +4,21 @@ Simple labellers vote on every document by its symbols, capitals, separators,
 repetitions and common words. Expectation-maximisation estimates from the
 votes of all documents how accurate each labeller is, and with that the chance
 that a document is good. A linear classifier on hashed features then learns
-these chances; it sees the measures finely graded and so decides where the
-labellers abstain or disagree.
+these chances. It sees the measures finely graded and the letters of the whole
+text, three at a time, and so decides where the labellers abstain or disagree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,11 @@ from cardledger.llm.weak_labels import posteriors
 
 #: Documents the classifier is fitted to, taken by the hash of their ids. All documents count in the estimates.
 TRAINING_DOCS = 20_000
+#: Features for the graded measures, and for the text itself: every three bytes in a row fall into one by their hash.
 FEATURES = 4096
+TRIPLES_BITS = 9
+#: Bytes of text whose triples are hashed at a time.
+PIECE = 1 << 20
 #: Steps into which a measure is graded.
 GRADES = 20
 #: Signs of junk: words that show it, and the share of them from which on the labeller votes against a text. Below that
@@ -77,18 +82,51 @@ def shares(texts: pa.Array) -> dict[str, np.ndarray]:
     return {"words": n} | {name: c / np.maximum(n, 1) for name, c in found.items()}
 
 
-def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``row`` (all columns of ``docs`` as one) and ``measures``."""
+def triples(data: np.ndarray) -> np.ndarray:
+    """The feature of every three bytes in a row."""
+    a, b, c = (data[i:len(data) - 2 + i].astype(np.uint32) for i in range(3))
+    return ((a << 16 | b << 8 | c) * np.uint32(0x9E3779B1)) >> np.uint32(32 - TRIPLES_BITS)
+
+
+def _texts(texts: pa.Array) -> list[np.ndarray]:
+    """The bytes of each text; none for null."""
+    rows = pc.fill_null(texts.cast(pa.large_string()), "").cast(pa.large_binary())
+    ends = np.frombuffer(rows.buffers()[1], dtype=np.int64)[rows.offset:rows.offset + len(rows) + 1].tolist()
+    data = np.frombuffer(rows.buffers()[2] or b"", dtype=np.uint8)
+    return [data[start:end] for start, end in zip(ends[:-1], ends[1:])]
+
+
+def profile(text: np.ndarray) -> np.ndarray:
+    """The share that each feature has in the triples of a text. Long texts are handled piece by piece."""
+    found = np.zeros(1 << TRIPLES_BITS)
+    for start in range(0, len(text) - 2, PIECE):
+        found += np.bincount(triples(text[start:start + PIECE + 2]), minlength=len(found))
+    return found / max(1, len(text) - 2)
+
+
+def weighed(text: np.ndarray, weights: np.ndarray) -> float:
+    """The sum of a text's :func:`profile` by ``weights``."""
+    pieces = (weights[triples(text[start:start + PIECE + 2])].sum() for start in range(0, len(text) - 2, PIECE))
+    return float(sum(pieces)) / max(1, len(text) - 2)
+
+
+def measured(docs: DataFrame, text_col: str = "text", weights: np.ndarray | None = None, profiles: bool = False) -> DataFrame:
+    """``row`` (all columns of ``docs`` as one), ``measures`` and ``wording``.
+
+    ``wording`` is what the text weighs by ``weights``, or its whole profile if asked for, else empty.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = shares(batch["text"])
+            texts = _texts(batch["text"]) if profiles or weights is not None else [None] * batch.num_rows
+            wording = [[] if text is None else profile(text) if profiles else [weighed(text, weights)] for text in texts]
             yield pa.record_batch({"row": batch["row"], "measures": pa.StructArray.from_arrays(
-                [pa.array(found[name]) for name in MEASURES], names=list(MEASURES))})
+                [pa.array(found[name]) for name in MEASURES], names=list(MEASURES)), "wording": pa.array(wording, pa.list_(pa.float64()))})
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
     kinds = ", ".join(f"{name}: {'bigint' if name == 'words' else 'double'}" for name in MEASURES)
-    return rows.mapInArrow(measure, f"row {rows.schema['row'].dataType.simpleString()}, measures struct<{kinds}>")
+    return rows.mapInArrow(measure, f"row {rows.schema['row'].dataType.simpleString()}, measures struct<{kinds}>, wording array<double>")
 
 
 def _short(measured: str) -> Column:
@@ -104,39 +142,60 @@ def votes(measured: str):
                    F.when((common >= high) & (sign < 1), 1).when((common <= low) & ~_short(measured), -1).otherwise(0))
 
 
-def _hashed(df: DataFrame, measured: str) -> DataFrame:
-    """Adds the features: a hashed word for each measure's grade."""
+def _grades(measured: str) -> list[Column]:
+    """A word for each measure's grade."""
     grades = {name: F.least(F.floor(F.sqrt(f"{measured}.{name}") * GRADES), F.lit(2 * GRADES)).cast("string") for name in MEASURES[1:]}
     grades["common"] = F.when(_short(measured) & (F.col(f"{measured}.common") <= COMMON_BOUNDS[0]), "short").otherwise(grades["common"])
-    grades = F.array(*(F.concat(F.lit(f"{name}:"), grade) for name, grade in grades.items()))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_grades", outputCol="_features").transform(
-        df.withColumn("_grades", grades))
+    return [F.concat(F.lit(f"{name}:"), grade) for name, grade in grades.items()]
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A fitted linear classifier: what each grade and each triple of letters says for a text."""
 
+    start: float
+    grades: dict[str, float]
+    triples: np.ndarray
 
-def fit(measured: DataFrame, training_docs: int = TRAINING_DOCS) -> LogisticRegressionModel | None:
-    """The classifier for rows of ``doc_id, measures``; None if no text has words."""
-    voted = measured.filter("measures.words > 0").withColumn("votes", votes("measures"))
+    def good(self, measured: str, wording: str) -> Column:
+        """The chance that a text is good; 1 for texts without words."""
+        known = F.create_map(*(F.lit(x) for pair in self.grades.items() for x in pair))
+        odds = F.lit(self.start) + F.col(wording)[0] + sum(F.try_element_at(known, grade) for grade in _grades(measured))
+        return F.when(F.col(f"{measured}.words") == 0, 1.0).otherwise(1 / (1 + F.exp(-odds)))
+
+
+def fit(docs: DataFrame, measures: DataFrame, training_docs: int = TRAINING_DOCS) -> Scorer | None:
+    """The classifier for ``docs`` (``doc_id, text``) with their stored ``doc_id, measures``; None if no text has words."""
+    voted = measures.filter("measures.words > 0").withColumn("votes", votes("measures"))
     # A row per combination of votes: at most 3 to the power of the labellers.
     chances = posteriors({tuple(r["votes"]): r["count"] for r in voted.groupBy("votes").count().collect()})
     if not chances:
         return None
-    known = measured.sparkSession.createDataFrame([(list(v), p) for v, p in chances.items()], "votes array<int>, good double")
-    sample = voted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs).join(F.broadcast(known), "votes")
-    both = sample.select("measures", F.explode(F.array(
+    known = docs.sparkSession.createDataFrame([(list(v), p) for v, p in chances.items()], "votes array<int>, good double")
+    place = F.xxhash64("doc_id")
+    last = voted.select(place.alias("place")).distinct().orderBy("place").limit(training_docs).agg(F.max("place")).first()[0]
+    # One row per id, so that the sample stays bounded if an id repeats without end.
+    sample = measured(docs.filter(place <= last), profiles=True).filter("measures.words > 0").select(
+        "row.doc_id", "measures", votes("measures").alias("votes"), "wording").dropDuplicates(["doc_id"])
+    both = sample.join(F.broadcast(known), "votes").select("measures", "wording", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("side")).select("measures", "side.*")
-    return LogisticRegression(featuresCol="_features", weightCol="weight", regParam=0.001, maxIter=30).fit(
-        _hashed(both, "measures").select("_features", "label", "weight"))
+        F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("side"))
+    hashing = HashingTF(numFeatures=FEATURES, inputCol="grades", outputCol="graded")
+    rows = hashing.transform(both.select(F.array(*_grades("measures")).alias("grades"), array_to_vector("wording").alias("wording"), "side.*"))
+    rows = VectorAssembler(inputCols=["graded", "wording"], outputCol="features").transform(rows).select("features", "label", "weight")
+    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30).fit(rows)
+    weights = model.coefficients.toArray()
+    words = [f"{name}:{grade}" for name in MEASURES[1:] for grade in [*range(2 * GRADES + 1), "short"]]
+    return Scorer(float(model.intercept), {word: float(weights[hashing.indexOf(word)]) for word in words}, weights[FEATURES:])
 
 
-def _score(df: DataFrame, model: LogisticRegressionModel | None, measured: str) -> DataFrame:
-    """Adds ``quality``, the chance that a text is good; 1 for texts without words."""
-    if model is None:
-        return df.withColumn("quality", F.lit(1.0))
-    model = model.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(_hashed(df, measured))
-    good = F.when(F.col(f"{measured}.words") == 0, 1.0).otherwise(vector_to_array("_chances")[1])
-    return scored.withColumn("quality", good).drop("_grades", "_features", "_chances")
+def _scored(docs: DataFrame, ids: DataFrame, training_docs: int, text_col: str) -> DataFrame:
+    """``row, measures, quality`` of ``docs``; ``ids`` are their ``doc_id, text``. Texts are read anew for each step and never shuffled."""
+    stored = Workspace(docs.sparkSession, "quality").store(measured(ids).select("row.doc_id", "measures"), "measures")
+    scorer = fit(ids, stored, training_docs)
+    if scorer is None:
+        return measured(docs, text_col).withColumn("quality", F.lit(1.0))
+    return measured(docs, text_col, scorer.triples).withColumn("quality", scorer.good("measures", "wording"))
 
 
 def quality(docs: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,19 +207,12 @@ def quality(docs: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "
     row's ``monotonically_increasing_id`` in ``docs``. Repeated rows get the
     same verdict; an empty table gives no rows.
     """
-    ids = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
-    rows = measured(ids).select("row.doc_id", "row.row", "measures")
-    stored = Workspace(docs.sparkSession, "quality").store(rows, "measures")
-    scored = _score(stored, fit(stored, training_docs), "measures")
-    return scored.select("doc_id", "row", "measures", votes("measures").alias("votes"), "quality",
-                         (F.col("quality") >= 0.5).alias("kept"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    return _scored(rows, rows.select("doc_id", "text"), training_docs, "text").select(
+        "row.doc_id", "row.row", "measures", votes("measures").alias("votes"), "quality", (F.col("quality") >= 0.5).alias("kept"))
 
 
 def good(docs: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that :func:`quality` keeps, with all their columns.
-
-    Texts are measured twice, which is cheap, and never shuffled.
-    """
-    ids = measured(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))).select("row.doc_id", "measures")
-    model = fit(Workspace(docs.sparkSession, "quality").store(ids, "measures"), training_docs)
-    return _score(measured(docs, text_col), model, "measures").filter("quality >= 0.5").select("row.*")
+    """The documents that :func:`quality` keeps, with all their columns."""
+    ids = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return _scored(docs, ids, training_docs, text_col).filter("quality >= 0.5").select("row.*")

@@ -77,6 +77,31 @@ def test_short_junk_goes_and_short_prose_stays(stored):
     assert [got[1000 + i] for i in range(3)] == [False] * 3 and [got[2000 + i] for i in range(3)] == [True] * 3
 
 
+def test_profiles_cover_whole_texts_and_weigh_the_same_in_pieces(monkeypatch):
+    monkeypatch.setattr(quality, "PIECE", 50)
+    weights = np.random.default_rng(1).normal(size=1 << quality.TRIPLES_BITS)
+    for text in (b"", b"ab", b"abc", b"the river and the old stone bridge " * 9):
+        data = np.frombuffer(text, dtype=np.uint8)
+        expected = np.zeros(len(weights))
+        for i in range(len(text) - 2):
+            expected[quality.triples(data[i:i + 3])[0]] += 1 / (len(text) - 2)
+        assert np.allclose(quality.profile(data), expected) and abs(quality.weighed(data, weights) - expected @ weights) < 1e-9
+
+
+def test_the_classifier_learns_the_letters_of_junk(stored):
+    rng = random.Random(6)
+    words = "the of and river stone walked over bridge light evening".split()
+    # Made-up junk, whose odd words come with clear signs here.
+    odd = ["zqx*vkj", "qxzv", "xkqz", "vqzk"]
+    rows = [(i, " ".join(rng.choice(words) for _ in range(50)), None) for i in range(300)]
+    rows += [(1000 + i, " ".join(rng.choice(odd) for _ in range(50)) + " zqx*vkj" * 20, None) for i in range(100)]
+    docs = stored(rows).select("doc_id", "text")
+    scorer = quality.fit(docs, quality.measured(docs).select("row.doc_id", "measures"))
+    # New texts without any sign: only their letters tell them apart.
+    junk, prose = (quality.weighed(np.frombuffer(text, dtype=np.uint8), scorer.triples) for text in (b"qxzv xkqz vqzk qxzv", b"stone bridge river light"))
+    assert junk < prose - 0.5
+
+
 def test_mix_meets_capped_targets_and_repeats_itself(stored):
     rng = random.Random(2)
     sizes = {"a": 9000, "b": 40, "c": 3000, None: 2000, "empty": 0}
