@@ -1,11 +1,16 @@
-"""Approximate nearest neighbours with a forest of random-projection trees.
+"""Nearest neighbours with a forest of random-projection trees and an exact check.
 
 Every tree halves a bounded sample of the vectors again and again at the
 median of a random direction, until small leaves remain. All vectors are then
 sorted into the leaves of every tree. A query walks all trees at once: one
 priority queue holds the branches not taken, nearest to the query first,
 until the leaves visited hold a given share of all vectors. The vectors in
-these leaves are its candidates, and their exact distances decide.
+these leaves are its candidates, and the nearest of them give it a radius.
+
+How many true neighbours lie in these leaves depends on the vectors: few, if
+they spread evenly in many dimensions or far along one. So a check follows that
+finds whatever else lies within the radius. It takes one matrix product for each
+pair of blocks; only what that cannot rule out is measured exactly.
 
 Vectors and queries meet in blocks of bounded size, so no task holds more than
 a block of each.
@@ -27,9 +32,8 @@ TREES = 24
 #: Vectors to which the trees are fitted, taken by the hash of their ids. All vectors are indexed.
 SAMPLE = 20_000
 LEAF = 32
-#: Part of all vectors that a query's leaves hold, on average per tree. On vectors of 64 dimensions without clusters,
-#: the hardest case, this finds 90 of 100 true neighbours among 500 vectors and 99 among 50,000.
-SHARE = 0.05
+#: Part of all vectors that a query's leaves hold, on average per tree. More gives smaller radii, and a check with less to measure.
+SHARE = 0.002
 NEAREST = 10
 BLOCK_VECTORS = 2048
 BLOCK_QUERIES = 1024
@@ -86,6 +90,19 @@ def visited(trees: list[Tree], sizes: list[np.ndarray], query: np.ndarray, budge
     return found
 
 
+def within(vectors: np.ndarray, queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Which vectors (columns) may lie within the radius of which queries (rows); none that does is left out."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        # Distances do not change with the origin, and rounding errors are least near the middle.
+        middle = vectors.mean(axis=0)
+        vectors, queries = vectors - middle, queries - middle
+        sizes, asked = (np.einsum("ij,ij->i", v, v) for v in (vectors, queries))
+        both = sizes + asked[:, None]
+        rounding = 8 * (vectors.shape[1] + 8) * np.finfo(float).eps
+        # Numbers too large to square compare as false and stay in.
+        return ~(both * (1 - rounding) - 2 * (queries @ vectors.T) > (radii**2 * (1 + rounding))[:, None])
+
+
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id, vector`` of the vectors that are not null or zero and hold finite numbers only."""
     vector = F.col("vector")
@@ -96,7 +113,7 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, trees: int = TREES, share: float = SHARE,
             sample: int = SAMPLE, id_col: str = "vec_id", vector_col: str = "embedding", seed: int = 1) -> DataFrame:
-    """The ``k`` nearest vectors found for each query: ``query_id, rank, vec_id, score``.
+    """The ``k`` nearest vectors of each query: ``query_id, rank, vec_id, score``.
 
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id. A query is not its own neighbour. Null and zero vectors, and
@@ -135,6 +152,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, trees: int
         for frame in frames:
             yield frame.assign(reached=[visited(forest, sizes, query, budget) for query in frame["vector"]])
 
+    def best(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
+        score = np.sqrt(((vectors - query) ** 2).sum(axis=1))
+        first = np.lexsort((ids, score))[:k]
+        return pd.DataFrame({"query_id": query_id, "vec_id": ids[first], "score": score[first]})
+
     def search(_: tuple, asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(block):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -143,20 +165,33 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, trees: int
         for query_id, query, reached in zip(asked["id"], asked["vector"], asked["reached"]):
             near = np.zeros(len(ids), dtype=bool)
             for t, found in enumerate(reached):
-                flags = np.zeros(len(sizes[t]), dtype=bool)
-                flags[found] = True
-                near |= flags[places[:, t]]
+                if len(found):
+                    near |= np.isin(places[:, t], found)
             at = np.flatnonzero(near & (ids != query_id))
-            score = np.sqrt(((vectors[at] - query) ** 2).sum(axis=1))
-            best = np.lexsort((ids[at], score))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][best], "score": score[best]}))
+            out.append(best(query_id, query, ids[at], vectors[at]))
         return pd.concat(out)
 
+    def check(_: tuple, asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        if not len(asked) or not len(block):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        vectors, ids = np.stack(block["vector"].to_list()), block["id"].to_numpy()
+        near = within(vectors, np.stack(asked["vector"].to_list()), asked["radius"].to_numpy(dtype=float))
+        near &= ids != asked["id"].to_numpy()[:, None]
+        return pd.concat([best(query_id, query, ids[at], vectors[at]) for query_id, query, at in zip(asked["id"], asked["vector"], near)])
+
     asked = usable(queries, id_col, vector_col).filter(F.size("vector") == common["n"]).dropDuplicates(["id"])
     asked = work.store(asked.mapInPandas(reach, "id long, vector array<double>, reached array<array<int>>"), "queries")
     by_distance = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return _meet(index, asked, search).withColumn("rank", F.row_number().over(by_distance)).filter(
-        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def first(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(by_distance)).filter(F.col("rank") <= k)
+
+    found = work.store(first(_meet(index, asked, search)), "found")
+    # A query with fewer candidates than it wants neighbours is compared with all vectors.
+    radii = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("radius"))
+    asked = asked.drop("reached").join(radii, "id", "left").fillna(float("inf"), "radius")
+    more = _meet(index.drop("leaves"), work.store(asked, "radii"), check)
+    return first(found.drop("rank").union(more).dropDuplicates(["query_id", "vec_id"])).select("query_id", "rank", "vec_id", "score")
 
 
 def _meet(index: DataFrame, asked: DataFrame, search) -> DataFrame:
@@ -164,7 +199,8 @@ def _meet(index: DataFrame, asked: DataFrame, search) -> DataFrame:
     n_index, n_asked = (max(1, -(-df.count() // size)) for df, size in ((index, BLOCK_VECTORS), (asked, BLOCK_QUERIES)))
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        # Both numbers are ints on both sides: equal numbers of different types would be sent to different tasks.
+        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     left = dealt(asked, "asked", n_asked, "block", n_index).groupBy("block", "asked")
     right = dealt(index, "block", n_index, "asked", n_asked).groupBy("block", "asked")

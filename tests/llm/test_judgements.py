@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from cardledger.llm import mixing, neighbours, quality
 from cardledger.llm.private_data import private_spans
@@ -153,6 +154,30 @@ def test_neighbours_reach_nine_of_ten(spark):
     assert [got[0][k][0] for k in range(1, 11)] == list(range(1, 11))
 
 
+@pytest.fixture(params=["true", "false"])
+def coalescing(spark, request):
+    option = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(option)
+    spark.conf.set(option, request.param)
+    yield
+    spark.conf.set(option, before)
+
+
+def test_neighbours_are_exact_however_blocks_are_dealt_to_tasks(spark, coalescing):
+    rng = np.random.default_rng(11)
+    # Far apart along one direction, which every tree then follows, and far from the origin.
+    vectors = rng.normal(size=(3000, 96)) + 50
+    vectors[:, 0] += rng.normal(size=3000) * 12
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in neighbours.nearest(df, df.filter("vec_id % 100 = 0")).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    for query in range(0, 3000, 100):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        assert got[query] == np.lexsort((np.arange(3000), distance))[:10].tolist()
+
+
 def test_empty_tables(spark, stored):
     docs = stored([])
     assert [f(docs).count() for f in (private_spans, quality.quality, quality.good, mixing.taken_words)] == [0] * 4
