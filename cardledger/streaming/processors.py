@@ -1,11 +1,11 @@
 """Keyed stateful processors for the streaming ledger.
 
-State lives in the streaming state store (RocksDB), keyed by card:
-
-* ``card``: the card's balance and limit in cents, each with a presence
-  flag, and the last applied ``seq`` (captured copies are applied once);
-* ``ids``: purchase ids already decided, so a redelivery in a later
-  micro-batch is dropped without holding the card's ids in memory.
+State lives in the streaming state store (RocksDB): each card's balance and
+limit in cents, either may be missing, and the last applied ``seq`` (captured
+copies are applied once).  A call to the store takes about as long as folding
+a hundred events, so cards share entries: an entry holds the states of all
+cards of a bucket and is read and written once per micro-batch.  Purchases come
+here once per id, see :func:`cardledger.streaming.once.once_per`.
 
 Within a micro-batch a card's rows are sorted by ``seq`` and folded with the
 same step as the batch fold (:class:`cardledger.operators.fold.CardState`).
@@ -15,14 +15,17 @@ first time a card is seen.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from cardledger.operators.fold import KIND_PURCHASE, CardState
+from cardledger.operators.fold import CardState
 
-STATE_SCHEMA = "balance long, has_balance boolean, credit_limit long, has_limit boolean, last_seq long"
+#: Entries of the state store that all cards share. Changing it needs a new checkpoint.
+BUCKETS = 1024
 
-# Input rows of the processor (beside the grouping key card_no).
+# Input rows of the processor (beside card_no and the grouping key).
 INPUT_COLUMNS = [
     "seq", "kind", "cents", "has_value", "id", "open_balance", "has_open_balance", "open_limit", "has_open_limit",
     "request_id", "error", "micros",
@@ -43,114 +46,56 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("has_after", T.BooleanType()),
         T.StructField("limit_after", T.LongType()),
         T.StructField("has_limit_after", T.BooleanType()),
-        T.StructField("duplicate", T.BooleanType()),
         T.StructField("request_id", T.StringType()),
         T.StructField("error", T.StringType()),
         T.StructField("micros", T.LongType()),
     ]
 )
 
-REQUEST_SCHEMA = "request_id string, card_path string, amount_body string, micros long, seq long"
-
-
-class FirstRequestProcessor(StatefulProcessor):
-    """Of each request id let the first request pass, once and for all; keyed by the id."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "seq long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        from pyspark.sql import Row
-
-        if self.seen.exists():
-            return
-        first = min(rows, key=lambda r: r["seq"])
-        self.seen.update((first["seq"],))
-        yield Row(request_id=key[0], card_path=first["card_path"], amount_body=first["amount_body"], micros=first["micros"], seq=first["seq"])
-
-    def close(self) -> None:
-        pass
-
 
 class CardFoldProcessor(StatefulProcessor):
-    """Fold each card's events in seq order across micro-batches.
-
-    Rows arrive as plain rows (``transformWithState``): most cards bring a
-    handful of rows to a micro-batch, so a pandas frame per card would cost
-    more than the fold itself.  With ``emit_duplicates`` a redelivered purchase is emitted with
-    ``duplicate = true`` and no decision, so stage counts can include it.
-    """
-
-    def __init__(self, emit_duplicates: bool = False):
-        self.emit_duplicates = emit_duplicates
+    """Fold each card's events in seq order across micro-batches; keyed by the cards' buckets."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.card = handle.getValueState("card", STATE_SCHEMA)
-        self.ids = handle.getMapState("ids", "id string", "seq long")
+        self.cards = handle.getValueState("cards", "states string")
 
     def handleInputRows(self, key, rows, timerValues):
         from pyspark.sql import Row
 
-        ordered = sorted(rows, key=lambda r: r["seq"])
-        state = None
-        stored = self.card.get()
-        if stored is not None:
-            b, hb, lim, hl, last = stored
-            state = CardState(b if hb else None, lim if hl else None, last)
-        batch_ids = set()
-        for r in ordered:
+        stored = self.cards.get()
+        states = {card: CardState(*state) for card, *state in json.loads(stored[0])} if stored is not None else {}
+        for r in sorted(rows, key=lambda r: r["seq"]):
+            card = r["card_no"]
             if r["error"] is not None:
                 # A refused request passes by; nothing about it is kept.
-                yield Row(card_no=key[0], seq=r["seq"], kind=r["kind"], id=r["id"], cents=0, has_value=False, reason=None, before=0,
-                          has_before=False, after=0, has_after=False, limit_after=0, has_limit_after=False, duplicate=False,
+                yield Row(card_no=card, seq=r["seq"], kind=r["kind"], id=r["id"], cents=0, has_value=False, reason=None, before=0,
+                          has_before=False, after=0, has_after=False, limit_after=0, has_limit_after=False,
                           request_id=r["request_id"], error=r["error"], micros=r["micros"])
                 continue
+            state = states.get(card)
             if state is None:
-                state = CardState(
+                state = states[card] = CardState(
                     r["open_balance"] if r["has_open_balance"] else None,
                     r["open_limit"] if r["has_open_limit"] else None,
                     None,
                 )
             s = r["seq"]
-            kind = r["kind"]
-            value = r["cents"] if r["has_value"] else None
-            duplicate = False
             if s == state.last_seq:
-                if not self.emit_duplicates:
-                    continue
-                duplicate = True
-            elif kind == KIND_PURCHASE:
-                pid = r["id"]
-                if pid in batch_ids or self.ids.containsKey((pid,)):
-                    duplicate = True
-                else:
-                    batch_ids.add(pid)
-                    self.ids.updateValue((pid,), (s,))
+                continue
             state.last_seq = s
-            if duplicate:
-                if not self.emit_duplicates:
-                    continue
-                reason, before = None, state.balance
-            else:
-                reason, before = state.apply(kind, value)
+            kind = r["kind"]
+            value = r["cents"] if r["has_value"] else None
+            reason, before = state.apply(kind, value)
             yield Row(
-                card_no=key[0], seq=s, kind=kind, id=r["id"], cents=value if value is not None else 0,
+                card_no=card, seq=s, kind=kind, id=r["id"], cents=value if value is not None else 0,
                 has_value=value is not None, reason=reason, before=before if before is not None else 0,
                 has_before=before is not None, after=state.balance if state.balance is not None else 0,
                 has_after=state.balance is not None, limit_after=state.limit if state.limit is not None else 0,
-                has_limit_after=state.limit is not None, duplicate=duplicate, request_id=r["request_id"], error=None,
+                has_limit_after=state.limit is not None, request_id=r["request_id"], error=None,
                 micros=r["micros"],
             )
-        if state is not None:
-            self.card.update(
-                (
-                    state.balance if state.balance is not None else 0,
-                    state.balance is not None,
-                    state.limit if state.limit is not None else 0,
-                    state.limit is not None,
-                    state.last_seq,
-                )
-            )
+        if states:
+            self.cards.update((json.dumps([(card, s.balance, s.limit, s.last_seq) for card, s in states.items()]),))
 
     def close(self) -> None:
         pass

@@ -20,7 +20,7 @@ from cardledger.operators import fold
 from cardledger.plans import requests as requests_plan
 from cardledger.sources.tables import table_path
 from cardledger.streaming.jobs import fold_stream, persisted, use_rocksdb_state, write_batch
-from cardledger.streaming.processors import REQUEST_SCHEMA, FirstRequestProcessor
+from cardledger.streaming.once import once_per
 
 INPUTS = ("purchase_requests", "purchase_log", "limit_log", "balance_log", "adjustment_log")
 #: Take all that has arrived, then stop.
@@ -29,16 +29,14 @@ DRAIN = {"availableNow": True}
 
 def service_events(streams: dict[str, DataFrame]) -> DataFrame:
     """All five inputs as events of the keyed fold."""
-    requests = streams["purchase_requests"].select("request_id", "card_path", "amount_body", F.unix_micros("received_at").alias("micros"), "seq")
-    first = requests.groupBy("request_id").transformWithState(
-        statefulProcessor=FirstRequestProcessor(), outputStructType=REQUEST_SCHEMA, outputMode="Append", timeMode="None")
-    purchases = requests_plan.request_purchases(first.withColumn("received_at", F.timestamp_micros("micros")))
-    logged = streams["purchase_log"]
+    first = once_per(streams["purchase_requests"], "request_id")
+    logged = once_per(streams["purchase_log"], "id")
     return fold.union_events(
         fold.limit_events(streams["limit_log"]),
         fold.balance_events(streams["balance_log"]),
         fold.adjustment_events(streams["adjustment_log"]).drop("amount"),
-        *(rows.withColumn("micros", F.unix_micros("ts")).drop("amount", "ts") for rows in (fold.purchase_events(logged), purchases)),
+        *(rows.withColumn("micros", F.unix_micros("ts")).drop("amount", "ts")
+          for rows in (fold.purchase_events(logged), requests_plan.request_purchases(first))),
     )
 
 
