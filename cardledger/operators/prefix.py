@@ -55,13 +55,14 @@ def _combine(spec: Running, offset: Column, within: Column) -> Column:
     return F.when(within.isNull(), offset).when(offset.isNull(), within).otherwise(offset + within)
 
 
-def in_ranges(df: DataFrame, order: str, rows_per_split: int) -> DataFrame:
+def in_ranges(df: DataFrame, order: str, rows_per_split: int, measured: DataFrame | None = None) -> DataFrame:
     """``df`` with the number of the range that each row's ``order`` falls into.
 
     One aggregate over ``order`` gives the cuts.  Rows of equal order share a range.
+    If ``df`` is costly, ``measured`` may stand in for this aggregate: stored rows with about the same orders.
     """
     shares = [i / QUANTILES for i in range(1, QUANTILES)]
-    found = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(order, shares, 10 * QUANTILES).alias("cuts")).first()
+    found = (df if measured is None else measured).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(order, shares, 10 * QUANTILES).alias("cuts")).first()
     ranges = min(QUANTILES, max(1, math.ceil(found["n"] / rows_per_split)))
     cuts = [found["cuts"][i * QUANTILES // ranges - 1] for i in range(1, ranges)] if found["cuts"] else []
     splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
@@ -77,10 +78,14 @@ def running(
     order: str,
     specs: list[Running],
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    measured: DataFrame | None = None,
 ) -> DataFrame:
-    """``df`` with one column per spec holding the running value in ``order`` per key.  Null keys are one key."""
+    """``df`` with one column per spec holding the running value in ``order`` per key.  Null keys are one key.
+
+    ``measured`` is as in :func:`in_ranges`.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    ranged = in_ranges(df, order, rows_per_split)
+    ranged = in_ranges(df, order, rows_per_split, measured)
     totals = ranged.groupBy(*keys, _RANGE).agg(*[_total(s).alias(s.name) for s in specs])
     before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

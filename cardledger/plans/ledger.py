@@ -74,15 +74,13 @@ def run_update_balances(spark: SparkSession, input_dir: str, output_dir: str) ->
     return path
 
 
-def join_state_asof(spark: SparkSession, base_dir: str, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
-    """Each purchase with the limit and external balance in force when it arrived.
+def purchases_asof(ledger: Ledger, purchases: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """``purchases``, one row per id, with the limit and external balance in force when each arrived.
 
     Entries and purchases of a card are interleaved by seq; the latest entry
     before a purchase is the maximum of ``(seq, value)`` over earlier rows,
     which keeps tombstones (a null value) rather than skipping them.
     """
-    ledger = Ledger(spark, base_dir)
-    purchases = first_delivery(ledger.purchase_log, ("card_no",))
     limits = ledger.limit_log.select(
         "card_no", "seq", F.struct(F.col("seq").alias("s"), F.col("credit_limit").alias("v")).alias("_lim")
     )
@@ -96,12 +94,20 @@ def join_state_asof(spark: SparkSession, base_dir: str, rows_per_split: int = DE
         "seq",
         [Running("_lim_asof", "max", "_lim", inclusive=False), Running("_bal_asof", "max", "_bal", inclusive=False)],
         rows_per_split,
+        fold.union_events(*(log.select("seq") for log in (ledger.purchase_log, ledger.limit_log, ledger.balance_log))),
     )
     return scanned.filter(F.col("id").isNotNull()).select(
-        "id", "card_no", "seq", F.col("_bal_asof.v").alias("balance_asof"), F.col("_lim_asof.v").alias("limit_asof")
+        *purchases.columns, F.col("_bal_asof.v").alias("balance_asof"), F.col("_lim_asof.v").alias("limit_asof")
     )
 
 
+def join_state_asof(spark: SparkSession, base_dir: str, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """Each purchase with the limit and external balance in force when it arrived, not the final ones."""
+    ledger = Ledger(spark, base_dir)
+    return purchases_asof(ledger, first_delivery(ledger.purchase_log, ("card_no",)), rows_per_split).select(
+        "id", "card_no", "seq", "balance_asof", "limit_asof")
+
+
 def ledger_events(ledger: Ledger, purchases: DataFrame | None = None) -> DataFrame:
     """The four logs as one event stream: limit, balance, adjustment, purchase."""
     if purchases is None:

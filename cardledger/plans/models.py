@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cardledger import schemas as S
 from cardledger.operators.dedupe import first_by, first_delivery
-from cardledger.plans.ledger import join_state_asof
-from cardledger.session import checkpoint_root
+from cardledger.plans.ledger import purchases_asof
+from cardledger.session import checkpoint_root, scratch_dir
 from cardledger.sources.tables import Ledger
 
 RISK_FEATURES = ["amount_d", "has_limit", "has_balance", "limit_d", "balance_d", "headroom", "ratio", "nonpositive"]
@@ -27,17 +27,17 @@ SEED = 7
 
 def purchase_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per purchase: amount and the limit and external balance in force when it arrived."""
-    purchases = first_delivery(Ledger(spark, base_dir).purchase_log)
-    asof = join_state_asof(spark, base_dir).select("id", "balance_asof", "limit_asof")
-    f = purchases.join(asof, "id", "left")
+    ledger = Ledger(spark, base_dir)
+    return with_features(purchases_asof(ledger, first_delivery(ledger.purchase_log, ("card_no", "amount"))))
+
+
+def with_features(purchases: DataFrame) -> DataFrame:
+    """``purchases`` with ``RISK_FEATURES``, made of ``amount``, ``limit_asof`` and ``balance_asof``."""
     amount = F.coalesce(F.col("amount").cast("double"), F.lit(0.0))
     limit_d = F.coalesce(F.col("limit_asof").cast("double"), F.lit(0.0))
     balance_d = F.coalesce(F.col("balance_asof").cast("double"), F.lit(0.0))
-    return f.select(
-        "id",
-        "card_no",
-        "amount",
-        "seq",
+    return purchases.select(
+        "*",
         amount.alias("amount_d"),
         F.col("limit_asof").isNotNull().cast("double").alias("has_limit"),
         F.col("balance_asof").isNotNull().cast("double").alias("has_balance"),
@@ -60,12 +60,15 @@ def decline_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     live = first_by(ledger.decision_log.select("id", "status", "seq"), "id").select(
         "id", (F.col("status") == S.REJECTED).cast("double").alias("label")
     )
-    # Features feed the scaler, the solver and the scoring: compute them once
-    # and cut the lineage with a reliable checkpoint.
-    checkpoint_root(spark)
-    feats = purchase_features(spark, base_dir).checkpoint()
-    train = feats.join(live, "id", "inner")
-    fresh = feats.join(live, "id", "left_anti")
+    # Purchases feed the scaler, the solver and the scoring: find their state once, and
+    # store only what the features are made of.
+    path = f"{scratch_dir(spark, 'decline-risk')}/purchases"
+    purchases = first_delivery(ledger.purchase_log, ("card_no", "amount")).join(live, "id", "left")
+    labelled = purchases_asof(ledger, purchases)
+    labelled.write.parquet(path)
+    feats = with_features(spark.read.schema(labelled.schema).parquet(path))
+    train = feats.filter(F.col("label").isNotNull()).select("label", *RISK_FEATURES)
+    fresh = feats.filter(F.col("label").isNull())
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),

@@ -65,3 +65,10 @@ def test_null_keys_and_no_rows(spark):
     got = running(rows, "card_no", "seq", [Running("pos", "count")], rows_per_split=3)
     assert sorted((r.seq, r.pos) for r in got.collect()) == [(i, i + 1) for i in range(10)] + [(10, 1)]
     assert running(rows.limit(0), "card_no", "seq", [Running("pos", "count")]).count() == 0
+
+
+def test_ranges_measured_on_other_rows_give_the_same_sums(spark):
+    df = spark.range(400).selectExpr("id % 3 AS k", "id AS seq", "id * 7 % 11 AS v")
+    sums = [Running("total", "sum", "v")]
+    expected = sorted(running(df, "k", "seq", sums).collect())
+    assert sorted(running(df, "k", "seq", sums, 50, df.union(df.filter("seq < 90")).select("seq")).collect()) == expected
