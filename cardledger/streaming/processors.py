@@ -7,93 +7,95 @@ a hundred events, so cards share entries: an entry holds the states of all
 cards of a bucket and is read and written once per micro-batch.  Purchases come
 here once per id, see :func:`cardledger.streaming.once.once_per`.
 
-Within a micro-batch a card's rows are sorted by ``seq`` and folded with the
-same step as the batch fold (:class:`cardledger.operators.fold.CardState`).
-Rows may carry opening values from a static table; they seed the state the
-first time a card is seen.
+A row that goes through a Python processor costs far more than folding an
+event.  So a bucket's events of a micro-batch are first sorted by ``seq`` and
+packed, very many to a row, and the processor gives its results packed as well.
+They are folded with the same step as in the batch fold
+(:class:`cardledger.operators.fold.CardState`).  Events may carry opening values from
+a static table; they seed the state the first time a card is seen.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-from pyspark.sql import types as T
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from cardledger.operators.fold import CardState
 
 #: Entries of the state store that all cards share. Changing it needs a new checkpoint.
 BUCKETS = 1024
+#: Events in a packed row at most.
+PACKED_EVENTS = 50_000
 
-# Input rows of the processor (beside card_no and the grouping key).
-INPUT_COLUMNS = [
-    "seq", "kind", "cents", "has_value", "id", "open_balance", "has_open_balance", "open_limit", "has_open_limit",
-    "request_id", "error", "micros",
-]
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("card_no", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("has_value", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("before", T.LongType()),
-        T.StructField("has_before", T.BooleanType()),
-        T.StructField("after", T.LongType()),
-        T.StructField("has_after", T.BooleanType()),
-        T.StructField("limit_after", T.LongType()),
-        T.StructField("has_limit_after", T.BooleanType()),
-        T.StructField("request_id", T.StringType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("micros", T.LongType()),
-    ]
-)
+PACKED_SCHEMA = "bucket bigint, place int, events binary"
+RESULT_SCHEMA = "events binary"
+#: The events after the fold.
+FOLDED_SCHEMA = "card_no string, seq bigint, kind int, cents bigint, id string, request_id string, error string, micros bigint, " \
+                "reason string, after bigint, limit_after bigint"
+
+
+def _to_bytes(events: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, events.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stream:
+        stream.write_table(events)
+    return sink.getvalue().to_pybytes()
+
+
+def pack(bucket: pa.Table) -> pa.Table:
+    """The events of a bucket by ``seq``, up to ``PACKED_EVENTS`` to a row."""
+    events = bucket.drop_columns(["bucket"]).combine_chunks()
+    order = pc.sort_indices(events["seq"])
+    rows = [_to_bytes(events.take(order.slice(start, PACKED_EVENTS))) for start in range(0, len(order), PACKED_EVENTS)]
+    return pa.table({"bucket": bucket["bucket"].slice(0, len(rows)), "place": pa.array(range(len(rows)), pa.int32()), "events": pa.array(rows, pa.binary())})
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for events in batch["events"]:
+            yield from pa.ipc.open_stream(events.as_buffer())
+
+
+def fold_events(events: pa.Table, states: dict[str, CardState]) -> pa.Table:
+    """Apply events in their order to the ``states`` of their cards; captured copies are left out."""
+    n = len(events)
+    reasons, after, limit_after, fresh = [None] * n, [None] * n, [None] * n, [True] * n
+    columns = ("card_no", "seq", "kind", "cents", "error", "open_balance", "open_limit")
+    for i, (card, seq, kind, cents, error, balance, limit) in enumerate(zip(*(events[name].to_pylist() for name in columns))):
+        if error is not None:
+            # A refused request passes by; nothing about it is kept.
+            continue
+        state = states.get(card)
+        if state is None:
+            state = states[card] = CardState(balance, limit)
+        if seq == state.last_seq:
+            fresh[i] = False
+            continue
+        state.last_seq = seq
+        reasons[i], _ = state.apply(kind, cents)
+        after[i], limit_after[i] = state.balance, state.limit
+    folded = events.drop_columns(["open_balance", "open_limit"])
+    found = {"reason": pa.array(reasons, pa.string()), "after": pa.array(after, pa.int64()), "limit_after": pa.array(limit_after, pa.int64())}
+    for name, column in found.items():
+        folded = folded.append_column(name, column)
+    return folded.filter(pa.array(fresh, pa.bool_()))
 
 
 class CardFoldProcessor(StatefulProcessor):
-    """Fold each card's events in seq order across micro-batches; keyed by the cards' buckets."""
+    """Fold each card's packed events in seq order across micro-batches; keyed by the cards' buckets."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.cards = handle.getValueState("cards", "states string")
 
     def handleInputRows(self, key, rows, timerValues):
-        from pyspark.sql import Row
-
         stored = self.cards.get()
         states = {card: CardState(*state) for card, *state in json.loads(stored[0])} if stored is not None else {}
-        for r in sorted(rows, key=lambda r: r["seq"]):
-            card = r["card_no"]
-            if r["error"] is not None:
-                # A refused request passes by; nothing about it is kept.
-                yield Row(card_no=card, seq=r["seq"], kind=r["kind"], id=r["id"], cents=0, has_value=False, reason=None, before=0,
-                          has_before=False, after=0, has_after=False, limit_after=0, has_limit_after=False,
-                          request_id=r["request_id"], error=r["error"], micros=r["micros"])
-                continue
-            state = states.get(card)
-            if state is None:
-                state = states[card] = CardState(
-                    r["open_balance"] if r["has_open_balance"] else None,
-                    r["open_limit"] if r["has_open_limit"] else None,
-                    None,
-                )
-            s = r["seq"]
-            if s == state.last_seq:
-                continue
-            state.last_seq = s
-            kind = r["kind"]
-            value = r["cents"] if r["has_value"] else None
-            reason, before = state.apply(kind, value)
-            yield Row(
-                card_no=card, seq=s, kind=kind, id=r["id"], cents=value if value is not None else 0,
-                has_value=value is not None, reason=reason, before=before if before is not None else 0,
-                has_before=before is not None, after=state.balance if state.balance is not None else 0,
-                has_after=state.balance is not None, limit_after=state.limit if state.limit is not None else 0,
-                has_limit_after=state.limit is not None, request_id=r["request_id"], error=None,
-                micros=r["micros"],
-            )
+        for row in sorted(rows, key=lambda row: row["place"]):
+            yield Row(events=_to_bytes(fold_events(pa.ipc.open_stream(row["events"]).read_all(), states)))
         if states:
             self.cards.update((json.dumps([(card, s.balance, s.limit, s.last_seq) for card, s in states.items()]),))
 

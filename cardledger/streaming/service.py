@@ -44,11 +44,8 @@ def _write(output: str):
     """Writes all outputs of a micro-batch, each into the batch's own partition."""
 
     def write(batch: DataFrame, number: int) -> None:
-        def money(cents: str, flag: str):
-            return F.when(F.col(flag), fold.from_cents(F.col(cents)))
-
         rows = batch.withColumns({
-            "amount": money("cents", "has_value"), "balance_after": money("after", "has_after"), "ts": F.timestamp_micros("micros")})
+            "amount": fold.from_cents(F.col("cents")), "balance_after": fold.from_cents(F.col("after")), "ts": F.timestamp_micros("micros")})
         bought, accepted = F.col("kind") == fold.KIND_PURCHASE, F.col("reason") == S.OK
         outcomes = requests_plan.judged_requests(rows)
         outputs = {
