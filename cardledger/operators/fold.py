@@ -149,8 +149,10 @@ def ledger_fold(events: DataFrame, *keys: str) -> DataFrame:
     """
     out_schema = T.StructType(events.schema.fields + _FOLD_FIELDS)
     keys = keys or ("card_no",)
+    # By a hash of the keys: after a join on the keys themselves Spark leaves out a repartition by them as done,
+    # and may then still turn to a broadcast join, which keeps no key together.
     folded = (
-        events.repartition(*keys)
+        events.repartition(F.xxhash64(*keys))
         .sortWithinPartitions(*keys, "seq")
         .mapInArrow(lambda batches: fold_batches(batches, keys), out_schema)
     )

@@ -73,3 +73,11 @@ def test_a_hot_card_that_was_never_issued(spark, tmp_path):
     base = write_tables(spark, str(tmp_path), purchase_log=purchases)
     rows = ledger.replay_ledger(spark, base, block_events=10).collect()
     assert {r.reason for r in rows} == {"UNKNOWN_CARD"} and len(rows) == 60
+
+
+def test_the_fold_gathers_each_card_anew_after_a_join_by_card(spark):
+    """The join may turn to a broadcast at run time, and then it no longer keeps a card's events together."""
+    events = spark.range(9).selectExpr("cast(id % 3 as string) card_no", "id seq", "3 kind", "id cents")
+    cards = spark.range(2).selectExpr("cast(id as string) card_no").hint("merge")
+    folded = fold.ledger_fold(events.join(cards, "card_no", "left_anti"))
+    assert "REPARTITION_BY_COL" in folded._jdf.queryExecution().executedPlan().toString()
