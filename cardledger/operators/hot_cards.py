@@ -166,5 +166,7 @@ def balanced_fold(events: DataFrame, logs: list[DataFrame], block_events: int =
         return ledger_fold(events)
     # Stored once, as the blocks are read several times.
     events = events.checkpoint()
+    # There is at most one hot card for every ``block_events`` rows.
+    hot = F.broadcast(hot)
     return ledger_fold(events.join(hot, "card_no", "left_anti")).unionByName(
         fold_blocks(events.join(hot, "card_no", "left_semi"), block_events))
