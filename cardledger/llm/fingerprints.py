@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 _RANDOM = np.random.default_rng(20)
@@ -11,8 +9,10 @@ _BYTE = _RANDOM.integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = int(_RANDOM.integers(0, 1 << 62)) * 8 + 5
 
 
-#: Powers kept for the whole process; longer data makes its own.
+#: Powers kept for the whole process at most; longer data makes its own.
 KEPT = 1 << 22
+#: The powers of each base, as many as were asked for so far.
+_kept: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -21,13 +21,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers, out=powers)
 
 
-@cache
-def _kept(base: int) -> np.ndarray:
-    return _powers(base, KEPT + 1)
-
-
 def _some_powers(base: int, n: int) -> np.ndarray:
-    return _kept(base)[:n] if n <= KEPT + 1 else _powers(base, n)
+    if n > KEPT + 1:
+        return _powers(base, n)
+    if base not in _kept or len(_kept[base]) < n:
+        _kept[base] = _powers(base, min(2 * n, KEPT + 1))
+    return _kept[base][:n]
 
 
 class Fingerprints:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.batches import slices
-from cardledger.llm.shared import Workspace
+from cardledger.llm.shared import BATCH_BYTES, LEAN_BATCH, Workspace, options
 from cardledger.llm.weak_labels import posteriors
 
 #: Documents the classifier is fitted to, taken by the hash of their ids. All documents count in the estimates.
@@ -183,7 +183,8 @@ def fit(docs: DataFrame, measures: DataFrame, training_docs: int = TRAINING_DOCS
     hashing = HashingTF(numFeatures=FEATURES, inputCol="grades", outputCol="graded")
     rows = hashing.transform(both.select(F.array(*_grades("measures")).alias("grades"), array_to_vector("wording").alias("wording"), "side.*"))
     rows = VectorAssembler(inputCols=["graded", "wording"], outputCol="features").transform(rows).select("features", "label", "weight")
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30).fit(rows)
+    with options(docs.sparkSession, {BATCH_BYTES: LEAN_BATCH}):
+        model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30).fit(rows)
     weights = model.coefficients.toArray()
     words = [f"{name}:{grade}" for name in MEASURES[1:] for grade in [*range(2 * GRADES + 1), "short"]]
     return Scorer(float(model.intercept), {word: float(weights[hashing.indexOf(word)]) for word in words}, weights[FEATURES:])
