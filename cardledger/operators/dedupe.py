@@ -23,10 +23,12 @@ def first_by(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     return reduced.select(key, *[F.col(f"_row.{c}").alias(c) for c in others], order).select(*df.columns)
 
 
-def first_delivery(purchase_log: DataFrame, columns=("card_no", "amount", "ts")) -> DataFrame:
+def first_delivery(purchase_log: DataFrame, columns=("card_no", "amount", "ts"), tasks: int | None = None) -> DataFrame:
     """Purchases with redeliveries and captured copies removed.
 
     Only ``columns`` (besides ``id`` and ``seq``) are carried, so a report
-    that needs fewer columns reads fewer from the scan.
+    that needs fewer columns reads fewer from the scan.  Without ``tasks``
+    Spark chooses over how many tasks the ids are spread.
     """
-    return first_by(purchase_log.select("id", *columns, "seq"), "id")
+    rows = purchase_log.select("id", *columns, "seq")
+    return first_by(rows if tasks is None else rows.repartition(tasks, "id"), "id")

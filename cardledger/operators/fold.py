@@ -139,20 +139,22 @@ def fold_batches(batches, keys=("card_no",)):
         )
 
 
-def ledger_fold(events: DataFrame, *keys: str) -> DataFrame:
+def ledger_fold(events: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Run the fold over ``events``, per card or per distinct ``keys``.
 
     ``events`` has at least ``card_no``, ``seq``, ``kind`` (int) and ``cents``
     (bigint, the new value or the amount); other columns pass through.  The
     result adds ``reason`` (purchases only), ``balance_before``,
     ``balance_after`` and ``limit_after`` as money, and drops captured copies.
+    Without ``tasks`` Spark chooses over how many tasks the keys are spread.
     """
     out_schema = T.StructType(events.schema.fields + _FOLD_FIELDS)
     keys = keys or ("card_no",)
     # By a hash of the keys: after a join on the keys themselves Spark leaves out a repartition by them as done,
     # and may then still turn to a broadcast join, which keeps no key together.
+    place = F.xxhash64(*keys)
     folded = (
-        events.repartition(F.xxhash64(*keys))
+        (events.repartition(place) if tasks is None else events.repartition(tasks, place))
         .sortWithinPartitions(*keys, "seq")
         .mapInArrow(lambda batches: fold_batches(batches, keys), out_schema)
     )

@@ -18,6 +18,7 @@ plain fold.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,11 +133,18 @@ def openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["card_no", "_range", "limit", "balance"])
 
 
-def fold_blocks(events: DataFrame, block_events: int = BLOCK_EVENTS, run_events: int = RUN_EVENTS) -> DataFrame:
+def tasks_for(logs: list[DataFrame], block_events: int = BLOCK_EVENTS) -> int | None:
+    """Tasks that get about ``block_events`` rows of the stored ``logs`` each; None if the session has as many anyway."""
+    tasks = math.ceil(sum(log.count() for log in logs) / block_events)
+    return tasks if tasks > int(logs[0].sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def fold_blocks(events: DataFrame, block_events: int = BLOCK_EVENTS, run_events: int = RUN_EVENTS, tasks: int | None = None) -> DataFrame:
     """:func:`~cardledger.operators.fold.ledger_fold` with every card cut into blocks.  ``events`` is read several times."""
     ranged = in_ranges(events, "seq", block_events)
     lean = ranged.select("card_no", "_range", "seq", "kind", "cents")
-    runs = lean.repartition("card_no", "_range").sortWithinPartitions("card_no", "_range", "seq").mapInArrow(
+    blocks = lean.repartition("card_no", "_range") if tasks is None else lean.repartition(tasks, "card_no", "_range")
+    runs = blocks.sortWithinPartitions("card_no", "_range", "seq").mapInArrow(
         lambda batches: pack(batches, run_events), _RUN_SCHEMA)
     states = runs.repartition("card_no").sortWithinPartitions("card_no", "seq").mapInArrow(
         openings, "card_no string, _range double, limit long, balance long").checkpoint()
@@ -145,7 +153,7 @@ def fold_blocks(events: DataFrame, block_events: int = BLOCK_EVENTS, run_events:
             "card_no", "_range", F.lit(seq).cast("long").alias("seq"), F.lit(kind).alias("kind"), F.col(name).alias("cents"), F.lit(True).alias("_seed"))
         for name, seq, kind in (("limit", OPENING_LIMIT_SEQ, KIND_LIMIT), ("balance", OPENING_BALANCE_SEQ, KIND_BALANCE))
     ]
-    folded = ledger_fold(union_events(ranged, *seeds), "card_no", "_range")
+    folded = ledger_fold(union_events(ranged, *seeds), "card_no", "_range", tasks=tasks)
     return folded.filter(F.col("_seed").isNull()).drop("_seed", "_range")
 
 
@@ -162,11 +170,12 @@ def balanced_fold(events: DataFrame, logs: list[DataFrame], block_events: int =
         return ledger_fold(events)
     checkpoint_root(events.sparkSession)
     hot = cards.groupBy("card_no").count().filter(F.col("count") > block_events).select("card_no").checkpoint()
+    tasks = tasks_for(logs, block_events)
     if hot.isEmpty():
-        return ledger_fold(events)
+        return ledger_fold(events, tasks=tasks)
     # Stored once, as the blocks are read several times.
     events = events.checkpoint()
     # There is at most one hot card for every ``block_events`` rows.
     hot = F.broadcast(hot)
-    return ledger_fold(events.join(hot, "card_no", "left_anti")).unionByName(
-        fold_blocks(events.join(hot, "card_no", "left_semi"), block_events))
+    return ledger_fold(events.join(hot, "card_no", "left_anti"), tasks=tasks).unionByName(
+        fold_blocks(events.join(hot, "card_no", "left_semi"), block_events, tasks=tasks))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardledger import schemas as S
 from cardledger.operators import changelog, fold, rules
 from cardledger.operators.dedupe import first_delivery
-from cardledger.operators.hot_cards import BLOCK_EVENTS, balanced_fold
+from cardledger.operators.hot_cards import BLOCK_EVENTS, balanced_fold, tasks_for
 from cardledger.sources.tables import Ledger
 
 DECISION_COLUMNS = ["id", "card_no", "amount", "ts", "seq", "reason", "status", "balance_before", "balance_after"]
@@ -75,7 +75,7 @@ def authorize_sequential(spark: SparkSession, base_dir: str, block_events: int =
     """Every purchase decided in order per card, with reason and balances before and after."""
     ledger = Ledger(spark, base_dir)
     return sequential_decisions(
-        first_delivery(ledger.purchase_log),
+        first_delivery(ledger.purchase_log, tasks=tasks_for([ledger.purchase_log], block_events)),
         changelog.current_limits(ledger.limit_log),
         changelog.current_balances(ledger.balance_log),
         log=ledger.purchase_log,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cardledger import schemas as S
 from cardledger.operators import changelog, fold
 from cardledger.operators.dedupe import first_by, first_delivery
-from cardledger.operators.hot_cards import BLOCK_EVENTS, balanced_fold
+from cardledger.operators.hot_cards import BLOCK_EVENTS, balanced_fold, tasks_for
 from cardledger.operators.prefix import DEFAULT_ROWS_PER_SPLIT, Running, running
 from cardledger.session import checkpoint_root, scratch_dir
 from cardledger.sources.tables import Ledger, read_output
@@ -145,7 +145,8 @@ def replay_ledger(spark: SparkSession, base_dir: str, block_events: int = BLOCK_
     """
     ledger = Ledger(spark, base_dir)
     logs = [ledger.limit_log, ledger.balance_log, ledger.adjustment_log, ledger.purchase_log]
-    return ledger_rows(balanced_fold(ledger_events(ledger), logs, block_events))
+    purchases = first_delivery(ledger.purchase_log, tasks=tasks_for(logs, block_events))
+    return ledger_rows(balanced_fold(ledger_events(ledger, purchases), logs, block_events))
 
 
 def final_state(replayed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 import support
+from pyspark.sql import functions as F
 from support import D, ts, write_tables
 
 from cardledger.operators import fold, hot_cards
@@ -81,3 +82,11 @@ def test_the_fold_gathers_each_card_anew_after_a_join_by_card(spark):
     cards = spark.range(2).selectExpr("cast(id as string) card_no").hint("merge")
     folded = fold.ledger_fold(events.join(cards, "card_no", "left_anti"))
     assert "REPARTITION_BY_COL" in folded._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [ledger.replay_ledger, authorization.authorize_sequential])
+def test_more_events_are_spread_over_more_tasks(spark, tmp_path, query):
+    purchases = [(f"p{i}", f"{i % 1000:016}", D("1"), ts("2026-01-05T00:00:00"), i) for i in range(4000)]
+    rows = query(spark, write_tables(spark, str(tmp_path), purchase_log=purchases), block_events=40)
+    counts = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 4000 and max(counts) < 160
