@@ -8,7 +8,10 @@ where they meet bound the similarity from above and rule out most pairs.
 Large groups of copies do not give all their pairs. Equal sets are joined
 first. Then each document is compared with one typical text of those it meets,
 which connects the groups. Pairs inside a component cannot change it
-any more; what is left are pairs across components, and these are all compared.
+any more; what is left are pairs across components. Many texts can be almost similar
+to a large group, and all share the group's common n-grams. So each is measured against one
+head: two texts of which one is not similar to the head can only be similar if they share
+n-grams that the head lacks. All pairs that these bounds leave are compared.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ PERCENT = 75
 SLOTS = 1 << 16
 #: Shared n-grams asked of a pair before its sets are compared, if their prefixes are long enough to have as many.
 MEETINGS = 6
+#: Texts that a head needs to be worth comparing them all with it. Fewer are compared with each other.
+FOLLOWERS = 16
 
 #: Bytes of text handled at a time; the n-grams made of it take some fifty times as much memory.
 RUN_BYTES = 1_500_000
@@ -100,16 +105,13 @@ def _summary(n: int):
 
 def _prefixes(n: int, percent: int, hits: np.ndarray):
     """The rarest n-grams of each set, enough of them for any similar set to share one.
-
-    The rank of its slot makes up an n-gram's first 16 bits, so plain order has the rare ones first.
     """
-    rank = np.empty(SLOTS, dtype=np.uint64)
-    rank[np.argsort(hits, kind="stable")] = np.arange(SLOTS, dtype=np.uint64)
+    rank = _ranks(hits)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=RUN_BYTES):
             grams, ends = ngram_sets(batch["text"], n)
-            grams = (rank[_slot(grams)] << np.uint64(48)) | (grams >> np.uint64(16))
+            grams = _rare_first(grams, rank)
             _sort_each(grams, ends)
             size = np.diff(ends)
             count = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
@@ -125,6 +127,17 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return ((grams >> np.uint64(40)) % np.uint64(SLOTS)).astype(np.int64)
 
 
+def _ranks(hits: np.ndarray) -> np.ndarray:
+    rank = np.empty(SLOTS, dtype=np.uint64)
+    rank[np.argsort(hits, kind="stable")] = np.arange(SLOTS, dtype=np.uint64)
+    return rank
+
+
+def _rare_first(grams: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The rank of its slot makes up an n-gram's first 16 bits, so plain order has the rare ones first."""
+    return (rank[_slot(grams)] << np.uint64(48)) | (grams >> np.uint64(16))
+
+
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by n-gram, those whose n-gram another row has too."""
     held = None
@@ -162,6 +175,32 @@ def _possible(percent: int, meetings: Column | int = 1) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (rest + meetings > _overlap(x, y, percent))
 
 
+def _beside(percent: int, hits: np.ndarray):
+    """Per pair of a text ``a`` and its head ``b`` whether they are similar, and a prefix of ``a`` that tells it from the head.
+
+    In this order the n-grams that the head lacks come first, and the rare ones first among them. It is the same for all
+    texts of a head. So two of them that are not similar to it meet only in what they share beyond it.
+    """
+    rank = _ranks(hits)
+
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar, sizes, prefixes = [], [], []
+            for a, b in zip(batch["set_a"], batch["set_b"]):
+                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (a, b))
+                shared = np.isin(x, y, assume_unique=True)
+                similar.append(100 * int(shared.sum()) >= percent * (len(x) + len(y) - int(shared.sum())))
+                sizes.append(len(x))
+                order = np.concatenate([np.sort(_rare_first(x[~shared], rank)), np.sort(_rare_first(x[shared], rank))])
+                prefixes.append(order[:len(x) - -(-len(x) * percent // 100) + 1].view(np.int64))
+            ends = np.concatenate([[0], np.cumsum([len(prefix) for prefix in prefixes])]).astype(np.int32)
+            grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "similar": pa.array(similar, pa.bool_()),
+                                   "size": pa.array(sizes, pa.int32()), "grams": grams})
+
+    return beside
+
+
 def _similar(percent: int):
     """Of pairs with both sets, the similar ones."""
 
@@ -229,39 +268,60 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     pairs = met.alias("x").join(heads.alias("y"), "gram").filter((F.col("x.row") != F.col("y.row")) & _possible(percent))
     pairs = pairs.groupBy(F.col("x.row").alias("a"), F.col("y.row").alias("b")).count()
     pairs = work.store(pairs.groupBy("a").agg(F.max_by("b", "count").alias("b")), "pairs")
-    work.drop("heads")
 
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
+    def compared(pairs: DataFrame, name: str, compare, schema: str) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("row")).union(pairs.select(F.col("b").alias("row"))).distinct()
         sets = likely_among(texts, wanted, "row").mapInArrow(_sets(words), "row long, grams binary")
         sets = work.store(sets, f"{name}-sets")
         both = pairs.join(sets.select(F.col("row").alias("a"), F.col("grams").alias("set_a")), "a").join(
             sets.select(F.col("row").alias("b"), F.col("grams").alias("set_b")), "b")
-        links = work.store(both.select("a", "b", "set_a", "set_b").mapInArrow(_similar(percent), "a long, b long"), name)
+        found = work.store(both.select("a", "b", "set_a", "set_b").mapInArrow(compare, schema), name)
         work.drop(f"{name}-sets")
-        return links
+        return found
 
-    links = compared(pairs, "first-links")
+    links = compared(pairs, "first-links", _similar(percent), "a long, b long")
     named = components(work, links, "first-components")
 
-    # N-grams in which several components meet. Rows of all but the largest are paired with those of other components.
-    placed = work.store(met.join(named, "row", "left").withColumn("component", F.coalesce("component", "row")), "placed")
+    def mixed(met: DataFrame, name: str) -> DataFrame:
+        """The rows whose n-gram is met in several components, with the largest of these."""
+        placed = work.store(met.join(named, "row", "left").withColumn("component", F.coalesce("component", "row")), f"{name}-placed")
+        crowds = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n"))
+        crowds = crowds.groupBy("gram").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("several"), F.sum("n").alias("crowd"))
+        crowds = work.store(crowds.filter("several > 1").select("gram", "crowd", F.col("most.component").alias("largest")), f"{name}-crowds")
+        placed = work.store(placed.join(crowds, "gram"), name)
+        work.drop(f"{name}-placed")
+        return placed
+
+    def across(placed: DataFrame, apart: Column, meetings: Column) -> DataFrame:
+        """Pairs of different components that meet often enough. Rows of all but an n-gram's largest component look for others."""
+        found = placed.filter("component != largest").alias("x").join(
+            placed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & apart
+            & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.row") < F.col("y.row"))) & _possible(percent, meetings))
+        return found.groupBy(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).agg(
+            F.count(F.lit(1)).alias("met"), F.first(meetings).alias("least")).filter("met >= least").select("a", "b")
+
+    # What is left are pairs across components. Each text that may have some follows the head of the largest crowds that it is in.
+    strangers = mixed(met, "strangers")
     work.drop("distinct")
-    crowds = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = crowds.groupBy("gram").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("several"))
-    mixed = work.store(mixed.filter("several > 1").select("gram", F.col("most.component").alias("largest")), "mixed")
-    placed = work.store(placed.join(mixed, "gram"), "across")
-    work.drop("placed")
-    small = placed.filter("component != largest")
-    across = small.alias("x").join(placed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                                   & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.row") < F.col("y.row")))
-                                   & _possible(percent, _meetings(percent)))
-    across = across.groupBy(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).agg(
-        F.count(F.lit(1)).alias("met"), F.first(_meetings(percent)).alias("least")).filter("met >= least").select("a", "b")
+    led = strangers.select("gram", "row", "crowd").join(heads.select("gram", F.col("row").alias("head")), "gram")
+    led = led.groupBy("row", "head").agg(F.sum("crowd").alias("crowd")).groupBy("row").agg(F.max_by("head", F.struct("crowd", "head")).alias("head"))
+    led = work.store(led, "led")
+    work.drop("heads")
+    led = led.join(led.groupBy("head").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= FOLLOWERS), "head").filter("row != head")
+    beside = compared(led.select(F.col("row").alias("a"), F.col("head").alias("b")), "beside", _beside(percent, hits),
+                      "a long, b long, similar boolean, size int, grams array<long>")
+    # Texts of one head meet in what they have beside it, all others in their rarest n-grams.
+    place = beside.select(F.col("a").alias("row"), "size", "b", F.posexplode("grams").alias("place", "beyond"))
+    siblings = mixed(place.select(F.xxhash64("b", "beyond").alias("gram"), "row", "size", "place"), "siblings")
+    siblings = across(siblings, F.lit(True), F.lit(1))
+    x, y = F.col("x.head"), F.col("y.head")
+    strangers = strangers.join(led.select("row", "head"), "row", "left").withColumn("head", F.coalesce("head", "row"))
+    strangers = across(strangers, (x != y) & (x != F.col("y.row")) & (y != F.col("x.row")), _meetings(percent))
     tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = work.store(across.join(tried, ["a", "b"], "left_anti"), "more-pairs")
-    work.drop("across")
-    more = compared(across, "more-links")
+    more = work.store(strangers.union(siblings).distinct().join(tried, ["a", "b"], "left_anti"), "more-pairs")
+    work.drop("strangers")
+    work.drop("siblings")
+    more = compared(more, "more-links", _similar(percent), "a long, b long").union(beside.filter("similar").select("a", "b"))
 
     named = components(work, equal.union(links).union(more), "components")
     ids = rows.select("row", "doc_id").join(summary.filter("hits is null").select("row", "size"), "row").join(named, "row", "left")

@@ -6,9 +6,10 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cardledger.llm import repeated_passages
+from cardledger.llm import near_duplicates as near, repeated_passages
 from cardledger.llm.exact_dedup import exact_duplicates
 from cardledger.llm.near_duplicates import near_duplicates
 from cardledger.llm.repeated_passages import without_repeats
@@ -115,6 +116,29 @@ def test_members_far_from_their_group_s_head_keep_their_links(stored):
     assert got == components_by_loop({d: t for d, t, _ in rows})
 
 
+def test_texts_almost_similar_to_a_large_group_keep_their_links(stored, monkeypatch):
+    monkeypatch.setattr(near, "FOLLOWERS", 2)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    # Made-up copies: a few changed words leave a copy similar to the base, five to seven do not. Half of the changes are shared.
+    texts = [" ".join(base)]
+    for changes in [1, 2, 3, 5, 6, 7] * 30:
+        places = rng.sample(range(2, 150, 9), changes)
+        texts.append(" ".join(rng.choice([f"changed{i}", f"new{rng.random()}"]) if i in places else word for i, word in enumerate(base)))
+    got = near_duplicates(stored([(i, text, None) for i, text in enumerate(texts)])).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == components_by_loop(dict(enumerate(texts)))
+
+
+def test_a_text_not_similar_to_its_head_is_looked_up_only_by_what_the_head_lacks():
+    head, beyond = np.arange(1, 101, dtype=np.uint64) << np.uint64(20), np.arange(201, 301, dtype=np.uint64) << np.uint64(20)
+    texts = [np.concatenate([head[:70], beyond[:30]]), np.concatenate([head[:95], beyond[:5]])]
+    pairs = pa.record_batch({"a": [1, 2], "b": [0, 0], "set_a": [t.tobytes() for t in texts], "set_b": [head.tobytes()] * 2})
+    far, close = pa.Table.from_batches(near._beside(75, np.zeros(near.SLOTS))(iter([pairs]))).to_pylist()
+    known = set(near._rare_first(head, near._ranks(np.zeros(near.SLOTS))).view(np.int64).tolist())
+    assert (far["similar"], len(far["grams"]), len(known & set(far["grams"]))) == (False, 26, 0)
+    assert (close["similar"], len(close["grams"]), len(known & set(close["grams"]))) == (True, 26, 21)
+
+
 def without_repeats_by_loop(rows):
     texts = {d: (t or "").encode() for d, t, _ in rows}
     counts = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
